@@ -1,7 +1,7 @@
 """Table readers, declared schemas and output writers."""
 
 from staysight.sources.sinks import checkpoint_dir, output_path, write_table
-from staysight.sources.tables import bind_notes, read_csv_table, read_table, table_path
+from staysight.sources.tables import bind_notes, read_csv_table, read_table, spread, table_path
 
 __all__ = [
     "bind_notes",
@@ -9,6 +9,7 @@ __all__ = [
     "output_path",
     "read_csv_table",
     "read_table",
+    "spread",
     "table_path",
     "write_table",
 ]

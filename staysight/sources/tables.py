@@ -24,6 +24,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+
+    Text annotation is CPU-bound per row; a table stored in one small file
+    would otherwise be annotated by a single task. Large tables already have
+    more splits than cores and are left as they are, without a shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
     """Read an exported CSV extract of table ``name`` with its declared schema.
 
