@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from staysight.functions.text import TOKEN
 
 
-def token_rows(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
-    """One row per token: ``keys``, token_index, start, end, token.
+def token_rows(df: DataFrame, keys: Sequence[str], text_col: str, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per token: ``keys``, token_index, start, end, token, and the ``carry`` columns.
 
     Texts that are NULL or hold no token give no rows.
     """
+    keys = [*keys]
     found = df.select(
         *keys,
+        *carry,
         F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), 0).alias("_tok"),
         F.split(F.col(text_col), TOKEN, -1).alias("_gap"),
     )
     pairs = found.select(
         *keys,
+        *carry,
         F.posexplode(
             F.arrays_zip(F.slice("_gap", 1, F.size("_tok")).alias("g"), F.col("_tok").alias("t"))
         ).alias("token_index", "_p"),
@@ -43,4 +46,5 @@ def token_rows(df: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
         (F.col("end") - F.length(F.col("_p.t"))).cast("int").alias("start"),
         "end",
         F.col("_p.t").alias("token"),
+        *carry,
     )
