@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staysight.sources import checkpoint_dir, output_path
+from staysight.sources import materialize
 
 # Small side tables (per-partition counts) are broadcast up to this many rows.
 BROADCAST_ROWS = 100_000
@@ -30,18 +30,8 @@ TOKEN_BUCKET = 64
 POSITION_BUCKET = 256
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; when none is named, one under the warehouse folder."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    named = checkpoint_dir(spark)
-    spark.sparkContext.setCheckpointDir(named or output_path(spark, "_checkpoints"))
-
-
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _small_join(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
