@@ -73,7 +73,8 @@ def _notes(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "note"))
 
 
-def _patterns(spark: SparkSession, root: str) -> dict[str, str]:
+def concept_patterns(spark: SparkSession, root: str) -> dict[str, str]:
+    """The seven concept patterns, the therapy ones built from the drug lexicon."""
     return concepts.patterns_from_drugs(read_table(spark, root, "drugs"))
 
 
@@ -217,17 +218,17 @@ def drug_alternation(spark: SparkSession, root: str) -> DataFrame:
 
 def match_concepts(spark: SparkSession, root: str) -> DataFrame:
     """The seven concepts in each note, overlaps between labels resolved."""
-    return concept_matches(_notes(spark, root), _patterns(spark, root), "resolve")
+    return concept_matches(_notes(spark, root), concept_patterns(spark, root), "resolve")
 
 
 def match_concepts_all_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """The seven concepts in each note, every label's matches kept."""
-    return concept_matches(_notes(spark, root), _patterns(spark, root), "keep")
+    return concept_matches(_notes(spark, root), concept_patterns(spark, root), "keep")
 
 
 def candidate_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each mention paired with every date expression of its sentence, with token distance."""
-    ctx = mention_dates(_notes(spark, root), _patterns(spark, root))
+    ctx = mention_dates(_notes(spark, root), concept_patterns(spark, root))
     rows = ctx.select("note_id", "start", "end", "label", F.inline_outer("candidates")).filter(
         F.col("date_start").isNotNull()
     )
@@ -237,13 +238,13 @@ def candidate_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_mention_date(spark: SparkSession, root: str) -> DataFrame:
     """Each mention with the nearest date expression of its sentence, if any."""
-    ctx = ann.with_nearest_date(mention_dates(_notes(spark, root), _patterns(spark, root)))
+    ctx = ann.with_nearest_date(mention_dates(_notes(spark, root), concept_patterns(spark, root)))
     out = ctx.select("note_id", "start", "end", "label", "date_start", "date_end", "ent_date", "date_status")
     return out.dropDuplicates(MENTION_KEY)
 
 
 def _qualifier(spark: SparkSession, root: str, name: str) -> DataFrame:
-    q = qualified_mentions(_notes(spark, root), _patterns(spark, root))
+    q = qualified_mentions(_notes(spark, root), concept_patterns(spark, root))
     return q.select("note_id", "start", "end", "label", "lexical_variant", "sentence", name)
 
 
@@ -269,31 +270,31 @@ def qualify_family(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_qualified_mentions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Extract the qualified mention table from all notes and store it."""
-    table = qualified_mentions(_notes(spark, root), _patterns(spark, root))
+    table = qualified_mentions(_notes(spark, root), concept_patterns(spark, root))
     return write_table(table, output_path(spark, "qualified_mentions", out_dir), QUALIFIED_SCHEMA)
 
 
 def extract_screening_mentions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Extract the screening mention table from all notes and store it."""
-    table = screening_mentions(_notes(spark, root), _patterns(spark, root))
+    table = screening_mentions(_notes(spark, root), concept_patterns(spark, root))
     return write_table(table, output_path(spark, "screening_mentions", out_dir), SCREENING_SCHEMA)
 
 
 def _screening(spark: SparkSession, root: str) -> DataFrame:
-    return screening_mentions(_notes(spark, root), _patterns(spark, root))
+    return screening_mentions(_notes(spark, root), concept_patterns(spark, root))
 
 
 def notes_with_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Whole distinct note rows that have at least one concept mention."""
     notes = _notes(spark, root)
-    with_any = concept_matches(notes, _patterns(spark, root)).select("note_id").distinct()
+    with_any = concept_matches(notes, concept_patterns(spark, root)).select("note_id").distinct()
     kept = notes.join(with_any, "note_id", "left_semi")
     return kept.dropDuplicates(["note_id"]).select(*notes.columns)
 
 
 def note_label_pivot(spark: SparkSession, root: str) -> DataFrame:
     """One presence flag per concept label for every note with a mention."""
-    matches = concept_matches(_notes(spark, root), _patterns(spark, root))
+    matches = concept_matches(_notes(spark, root), concept_patterns(spark, root))
     return matches.groupBy("note_id").agg(*features.label_aggregates())
 
 

@@ -24,10 +24,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str = "staysight") -> SparkSession:
+def local_session(
+    cores: int = 8,
+    checkpoint_dir: str | None = None,
+    app: str = "staysight",
+    settings: dict[str, str] | None = None,
+) -> SparkSession:
     """A local session for development runs and tests.
 
-    The checkpoint folder is set only when the session has none.
+    ``settings`` adds or overrides session settings (for example the
+    warehouse folder). The checkpoint folder is set only when the session has
+    none.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -38,7 +45,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in JOB_SETTINGS.items():
+    for key, value in {**JOB_SETTINGS, **(settings or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
