@@ -162,34 +162,52 @@ def mention_dates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
 # Queries over a warehouse folder -------------------------------------------------
 
 
+def _texts(notes: DataFrame, *cols: str) -> DataFrame:
+    return notes.filter(F.col("note_text").isNotNull()).select("note_id", "note_text", *cols)
+
+
+def normalized_notes(notes: DataFrame) -> DataFrame:
+    """note_id and normalised text of each distinct note with a text."""
+    return ann.with_norm_text(_texts(notes)).select("note_id", "norm_text").dropDuplicates(["note_id"])
+
+
+def note_tokens(notes: DataFrame) -> DataFrame:
+    """Tokens of each distinct note with position and offsets."""
+    return tokens.token_rows(_texts(notes).dropDuplicates(["note_id"]), ["note_id"], "note_text")
+
+
+def note_sentences(notes: DataFrame) -> DataFrame:
+    """Sentences of each distinct note with offsets."""
+    rows = ann.explode_spans(_texts(notes), ["note_id"], ann.sentence_spans(F.col("note_text")), "sentence_index")
+    out = rows.select("note_id", F.col("sentence_index").cast("int"), "start", "end", "text")
+    return out.dropDuplicates(["note_id", "sentence_index"])
+
+
+def note_sections(notes: DataFrame) -> DataFrame:
+    """Titled sections of each distinct note."""
+    normed = ann.with_norm_text(_texts(notes))
+    rows = ann.explode_spans(normed, ["note_id"], ann.section_spans(F.col("norm_text"), F.col("note_text")))
+    return rows.select("note_id", "section", "start", "end", "header").dropDuplicates(["note_id", "start"])
+
+
 def normalize_note_text(spark: SparkSession, root: str) -> DataFrame:
     """Normalised text of each distinct note."""
-    notes = _notes(spark, root).filter(F.col("note_text").isNotNull()).select("note_id", "note_text")
-    out = ann.with_norm_text(notes).select("note_id", "norm_text")
-    return out.dropDuplicates(["note_id"])
+    return normalized_notes(_notes(spark, root))
 
 
 def tokenize_notes(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each distinct note with position and offsets."""
-    notes = _notes(spark, root).filter(F.col("note_text").isNotNull()).select("note_id", "note_text")
-    return tokens.token_rows(notes.dropDuplicates(["note_id"]), ["note_id"], "note_text")
+    return note_tokens(_notes(spark, root))
 
 
 def split_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Sentences of each distinct note with offsets."""
-    notes = _notes(spark, root).filter(F.col("note_text").isNotNull()).select("note_id", "note_text")
-    rows = ann.explode_spans(notes, ["note_id"], ann.sentence_spans(F.col("note_text")), "sentence_index")
-    out = rows.select("note_id", F.col("sentence_index").cast("int"), "start", "end", "text")
-    return out.dropDuplicates(["note_id", "sentence_index"])
+    return note_sentences(_notes(spark, root))
 
 
 def detect_sections(spark: SparkSession, root: str) -> DataFrame:
     """Titled sections of each distinct note."""
-    notes = ann.with_norm_text(
-        _notes(spark, root).filter(F.col("note_text").isNotNull()).select("note_id", "note_text")
-    )
-    rows = ann.explode_spans(notes, ["note_id"], ann.section_spans(F.col("norm_text"), F.col("note_text")))
-    return rows.select("note_id", "section", "start", "end", "header").dropDuplicates(["note_id", "start"])
+    return note_sections(_notes(spark, root))
 
 
 def extract_note_dates(spark: SparkSession, root: str) -> DataFrame:
