@@ -120,27 +120,33 @@ def source_patient_counts(patients: DataFrame) -> DataFrame:
     )
 
 
-def approx_claim_patient_counts(ccam: DataFrame, ucd: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct patients per source and in either.
-
-    One pass, no shuffle of rows: each task merges its sketch. With relative
-    standard deviation ``rsd`` = 1%, each estimate is within 5% of the exact
-    count far beyond 95% of the time; sketches ignore order and repeats, and an
-    empty input estimates 0.
+def approx_claim_patient_counts(ccam: DataFrame, ucd: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct patients per source and in either.
+
+    One pass with DataSketches HLL sketches (``hll_sketch_agg``): each task
+    builds a compact binary sketch of ``2**lg_k`` registers and only sketches
+    are shuffled and merged. With ``lg_k`` = 14 the relative standard error is
+    about 0.8%, so each estimate is within 5% of the exact count far beyond
+    95% of the time; sketches ignore order and repeats, and an empty input
+    estimates 0. The sketch buffer is one binary value, so the aggregation
+    stays small in generated code at any precision.
     """
     a = harmonize_columns(ccam).select(F.col(PATIENT), F.lit("ccam").alias("_s"))
     b = ucd.select(F.col(PATIENT), F.lit("ucd").alias("_s"))
     ids = a.unionByName(b).filter(F.col(PATIENT).isNotNull())
     est = ids.agg(
-        F.approx_count_distinct(F.when(F.col("_s") == "ccam", F.col(PATIENT)), rsd).alias("ccam"),
-        F.approx_count_distinct(F.when(F.col("_s") == "ucd", F.col(PATIENT)), rsd).alias("ucd"),
-        F.approx_count_distinct(F.col(PATIENT), rsd).alias("either"),
+        F.hll_sketch_agg(F.when(F.col("_s") == "ccam", F.col(PATIENT)), lg_k).alias("ccam"),
+        F.hll_sketch_agg(F.when(F.col("_s") == "ucd", F.col(PATIENT)), lg_k).alias("ucd"),
+        F.hll_sketch_agg(F.col(PATIENT), lg_k).alias("either"),
     )
     return est.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(name).alias("source"), F.col(name).cast("double").alias("n_patients_est"))
+                    F.struct(
+                        F.lit(name).alias("source"),
+                        F.hll_sketch_estimate(F.col(name)).cast("double").alias("n_patients_est"),
+                    )
                     for name in ("ccam", "ucd", "either")
                 ]
             )
