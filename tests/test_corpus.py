@@ -193,3 +193,30 @@ def test_scores_match_python(spark, corpus_case):
             f1 = 2 * tp / (len(p) + len(g)) if p or g else None
             assert r.f1 == pytest.approx(f1) if f1 is not None else r.f1 is None
     assert len(got) == sum(len({g[3] for g in gold} | {p[4] for p in preds if p[1] == s}) + 1 for s in {p[1] for p in preds})
+
+
+def test_label_vocabulary_and_bio_tags_match_python(spark, corpus_case):
+    root, _, frags = corpus_case
+    kept = {k: v for k, v in frags.items() if v[2]}
+    want_vocab = {}
+    for (doc_id, i), (_, _, spans) in kept.items():
+        for _, label, _, _ in spans:
+            n, fr, docs = want_vocab.get(label, (0, set(), set()))
+            want_vocab[label] = (n + 1, fr | {(doc_id, i)}, docs | {doc_id})
+    got_vocab = {r.label: (r.n_spans, r.n_fragments, r.n_docs) for r in plans.label_vocabulary(spark, root).collect()}
+    assert got_vocab == {k: (n, len(f), len(d)) for k, (n, f, d) in want_vocab.items()}
+
+    want_tags = set()
+    for (doc_id, i), (_, text, spans) in kept.items():
+        ordered = sorted(spans, key=lambda s: (s[2], -(s[3] - s[2])))
+        seen = set()
+        for t, m in enumerate(TOKEN.finditer(text)):
+            owner = next((s for s in ordered if s[2] < m.end() and m.start() < s[3]), None)
+            if owner is None:
+                tag = "O"
+            else:
+                tag = ("I-" if owner in seen else "B-") + owner[1]
+                seen.add(owner)
+            want_tags.add((doc_id, i, t, m.start(), m.end(), m.group(), tag))
+    got_tags = {tuple(r) for r in plans.token_bio_labels(spark, root).collect()}
+    assert got_tags == want_tags
