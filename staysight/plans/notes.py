@@ -210,13 +210,11 @@ def detect_sections(spark: SparkSession, root: str) -> DataFrame:
     return note_sections(_notes(spark, root))
 
 
-def extract_note_dates(spark: SparkSession, root: str) -> DataFrame:
+def note_dates(notes: DataFrame) -> DataFrame:
     """Date expressions of each distinct note, resolved against the note's date."""
-    notes = ann.with_norm_text(
-        _notes(spark, root).filter(F.col("note_text").isNotNull()).select("note_id", "note_text", "note_date")
-    )
+    normed = ann.with_norm_text(_texts(notes, "note_date"))
     rows = ann.explode_spans(
-        notes, ["note_id", "note_text"], ann.date_spans(F.col("norm_text"), F.col("note_date"))
+        normed, ["note_id", "note_text"], ann.date_spans(F.col("norm_text"), F.col("note_date"))
     )
     out = rows.select(
         "note_id",
@@ -229,6 +227,11 @@ def extract_note_dates(spark: SparkSession, root: str) -> DataFrame:
     return out.dropDuplicates(["note_id", "start"])
 
 
+def extract_note_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Date expressions of each distinct note, resolved against the note's date."""
+    return note_dates(_notes(spark, root))
+
+
 def drug_alternation(spark: SparkSession, root: str) -> DataFrame:
     """Normalised drug names and their literal-match pattern."""
     return concepts.drug_alternation(read_table(spark, root, "drugs"))
