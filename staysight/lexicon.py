@@ -145,24 +145,30 @@ def _words(*words: str) -> str:
 
 # Context cues, matched in the mention's sentence on the normalised text. A
 # cue's scope stops at a terminator such as "mais" (after NegEx and ConText).
-TERMINATORS = _words("mais", "cependant", "toutefois", "neanmoins", "pourtant", "sauf") + "|;"
-NEGATION_CUES = _words(
+# Each list holds whole words or word sequences as they read after normalisation.
+TERMINATOR_WORDS = ("mais", "cependant", "toutefois", "neanmoins", "pourtant", "sauf")
+NEGATION_WORDS = (
     "pas", "aucun", "aucune", "sans", "ni", "non", "jamais", "absence", "negatif", "negative",
     "exclu", "exclue", "elimine", "eliminee", "refus", "refuse",
 )
-HYPOTHESIS_CUES = _words(
+HYPOTHESIS_WORDS = (
     "possible", "possibles", "probable", "probablement", "eventuel", "eventuelle", "eventuellement",
     "suspicion", "suspect", "suspecte", "hypothese", "envisage", "envisagee", "envisager",
     "discuter", "a discuter", "si", "peut-etre", "prevu", "prevue", "programme", "programmee",
     "programmer", "doute", "incertain", "incertaine",
 )
-HISTORY_CUES = _words(
+HISTORY_WORDS = (
     "antecedent", "antecedents", "atcd", "ancien", "ancienne", "anterieur", "anterieure",
     "historique", "deja", "precedent", "precedente", "dans les suites",
 )
-FAMILY_CUES = _words(
+FAMILY_WORDS = (
     "mere", "pere", "frere", "freres", "soeur", "sœur", "soeurs", "fils", "fille", "oncle",
     "tante", "cousin", "cousine", "grand-mere", "grand-pere", "grands-parents", "famille",
     "familial", "familiale", "familiaux", "parent", "parents", "neveu", "niece",
 )
+TERMINATORS = _words(*TERMINATOR_WORDS) + "|;"
+NEGATION_CUES = _words(*NEGATION_WORDS)
+HYPOTHESIS_CUES = _words(*HYPOTHESIS_WORDS)
+HISTORY_CUES = _words(*HISTORY_WORDS)
+FAMILY_CUES = _words(*FAMILY_WORDS)
 HISTORY_SECTIONS = ("antecedents",)
