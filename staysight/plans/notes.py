@@ -159,6 +159,23 @@ def mention_dates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return ctx
 
 
+def candidate_date_pairs(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """One row per mention and date expression of its sentence, with their token distance."""
+    ctx = mention_dates(notes, patterns)
+    rows = ctx.select("note_id", "start", "end", "label", F.inline_outer("candidates")).filter(
+        F.col("date_start").isNotNull()
+    )
+    out = rows.select("note_id", "start", "end", "label", "date_start", "date_end", "distance")
+    return out.dropDuplicates(["note_id", "start", "end", "label", "date_start"])
+
+
+def nearest_dates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """Each mention with its nearest date expression in the sentence, its value and status."""
+    ctx = ann.with_nearest_date(mention_dates(notes, patterns))
+    out = ctx.select("note_id", "start", "end", "label", "date_start", "date_end", "ent_date", "date_status")
+    return out.dropDuplicates(MENTION_KEY)
+
+
 # Queries over a warehouse folder -------------------------------------------------
 
 
@@ -249,19 +266,12 @@ def match_concepts_all_overlaps(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each mention paired with every date expression of its sentence, with token distance."""
-    ctx = mention_dates(_notes(spark, root), concept_patterns(spark, root))
-    rows = ctx.select("note_id", "start", "end", "label", F.inline_outer("candidates")).filter(
-        F.col("date_start").isNotNull()
-    )
-    out = rows.select("note_id", "start", "end", "label", "date_start", "date_end", "distance")
-    return out.dropDuplicates(["note_id", "start", "end", "label", "date_start"])
+    return candidate_date_pairs(_notes(spark, root), concept_patterns(spark, root))
 
 
 def nearest_mention_date(spark: SparkSession, root: str) -> DataFrame:
     """Each mention with the nearest date expression of its sentence, if any."""
-    ctx = ann.with_nearest_date(mention_dates(_notes(spark, root), concept_patterns(spark, root)))
-    out = ctx.select("note_id", "start", "end", "label", "date_start", "date_end", "ent_date", "date_status")
-    return out.dropDuplicates(MENTION_KEY)
+    return nearest_dates(_notes(spark, root), concept_patterns(spark, root))
 
 
 def _qualifier(spark: SparkSession, root: str, name: str) -> DataFrame:
