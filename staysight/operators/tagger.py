@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from staysight.operators.tokens import token_rows
 
 FEATURES = ("w", "pre3", "suf3", "shape", "prev_w", "next_w", "prev_shape", "next_shape")
-HASH_BITS = 18
+# Hashed feature space: 2^16 buckets. Each training task holds a dense gradient
+# of classes x buckets, so the bucket count sets the per-iteration cost.
+HASH_BITS = 16
 
 
 def token_features(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,12 +44,12 @@ def token_features(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def tagger_pipeline(max_iter: int, reg: float = 1e-4) -> Pipeline:
+def tagger_pipeline(max_iter: int, reg: float = 1e-4, hash_bits: int = HASH_BITS) -> Pipeline:
     """Tag indexer, feature hasher and multinomial logistic regression."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="tag", outputCol="label", handleInvalid="keep"),
-            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << HASH_BITS),
+            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << hash_bits),
             LogisticRegression(
                 featuresCol="features", labelCol="label", family="multinomial",
                 maxIter=max_iter, regParam=reg, standardization=False,
@@ -56,9 +58,11 @@ def tagger_pipeline(max_iter: int, reg: float = 1e-4) -> Pipeline:
     )
 
 
-def fit_tagger(examples: DataFrame, keys: Sequence[str], max_iter: int) -> PipelineModel:
+def fit_tagger(
+    examples: DataFrame, keys: Sequence[str], max_iter: int, hash_bits: int = HASH_BITS
+) -> PipelineModel:
     """Fit the tagger on BIO-tagged tokens (columns of ``token_bio_labels``)."""
-    return tagger_pipeline(max_iter).fit(token_features(examples, keys))
+    return tagger_pipeline(max_iter, hash_bits=hash_bits).fit(token_features(examples, keys))
 
 
 def predict_tags(model: PipelineModel, documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
