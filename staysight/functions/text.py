@@ -156,19 +156,34 @@ def strip(text: Column) -> Column:
 
 _RUN = FLAGS + r"^(?:\p{L}+|\p{Nd}+)"
 
+# Token widening looks at this many characters next to the match first; only
+# a token that fills the whole window is measured on the rest of the text.
+# This keeps the cost per match constant instead of growing with the note.
+WIDEN_WINDOW = 64
+
+
+def _run_length(text: Column) -> Column:
+    return F.length(F.regexp_extract(text, _RUN, 0))
+
+
+def _token_run(near: Column, whole: Column) -> Column:
+    """Length of the token run at the start of ``near``, or of ``whole`` when it fills ``near``."""
+    return F.when(_run_length(near) < WIDEN_WINDOW, _run_length(near)).otherwise(_run_length(whole))
+
 
 def widen_start(norm: Column, start: Column) -> Column:
     """Move ``start`` left to the first character of the token it falls in."""
-    behind = F.reverse(norm.substr(F.lit(1), start + 1))
-    run = F.length(F.regexp_extract(behind, _RUN, 0))
-    return start - F.greatest(run - 1, F.lit(0))
+    from_pos = F.greatest(start + 2 - WIDEN_WINDOW, F.lit(1))
+    near = F.reverse(norm.substr(from_pos, F.least(start + 1, F.lit(WIDEN_WINDOW))))
+    whole = F.reverse(norm.substr(F.lit(1), start + 1))
+    return start - F.greatest(_token_run(near, whole) - 1, F.lit(0))
 
 
 def widen_end(norm: Column, end: Column) -> Column:
     """Move ``end`` right to the end of the token its last character falls in."""
-    ahead = norm.substr(end, F.length(norm))
-    run = F.length(F.regexp_extract(ahead, _RUN, 0))
-    return end + F.greatest(run - 1, F.lit(0))
+    near = norm.substr(end, F.lit(WIDEN_WINDOW))
+    whole = norm.substr(end, F.length(norm))
+    return end + F.greatest(_token_run(near, whole) - 1, F.lit(0))
 
 
 def slice_text(text: Column, start: Column, end: Column) -> Column:

@@ -28,6 +28,8 @@ MORE = [
     (11, "ecart entre deux car-t. Lymphome B; bilan de suivi post Kyralto à J+28"),
     (12, "Pas d'aphérèse. Conditionnement par fludarabine puis bridge, LAL B.\n lal  "),
     (13, "Patient venu pour injection d’AXO-CEL et bilan expansion ribo-cel (lot+t)"),
+    # A token longer than the widening window, with matches inside it.
+    (14, "x" * 70 + "lymphome" + "y" * 70 + " et bridge" + "z" * 80 + "\n" + "9" * 65 + "car-t cells"),
 ]
 
 
