@@ -15,6 +15,13 @@ MAX_DRUGS = 10_000
 NEVER = "(?!)"
 
 
+def drug_names(drugs: DataFrame, col: str = "drug") -> DataFrame:
+    """The lexicon's names, normalised like note text and trimmed; NULL and empty names dropped."""
+    return drugs.select(strip(normalize_text(F.col(col))).alias("name")).filter(
+        F.col("name").isNotNull() & (F.col("name") != "")
+    )
+
+
 def drug_alternation(drugs: DataFrame, col: str = "drug") -> DataFrame:
     """One row: the normalised, distinct drug names, their count and a literal-match pattern.
 
@@ -23,9 +30,7 @@ def drug_alternation(drugs: DataFrame, col: str = "drug") -> DataFrame:
     escaped, and longer names come first so the longest name wins at a
     position. An empty lexicon gives a pattern that matches nothing.
     """
-    names = drugs.select(strip(normalize_text(F.col(col))).alias("name")).filter(
-        F.col("name").isNotNull() & (F.col("name") != "")
-    )
+    names = drug_names(drugs, col)
     grouped = names.agg(F.sort_array(F.collect_set("name")).alias("drugs"))
     escaped = F.transform("drugs", lambda d: F.regexp_replace(d, r"([^\p{L}\p{Nd}])", r"\\$1"))
     longest_first = F.array_sort(
@@ -50,11 +55,12 @@ def drug_pattern(drugs: DataFrame, col: str = "drug") -> str | None:
     The lexicon is a small configuration table: its one aggregated row is
     brought to the driver so the pattern can be compiled once per task.
     """
+    names = drug_names(drugs, col)
+    if names.distinct().limit(MAX_DRUGS + 1).count() > MAX_DRUGS:
+        raise ValueError(f"drug lexicon has more than {MAX_DRUGS} names")
     row = drug_alternation(drugs, col).first()
     if row is None or row["n_drugs"] == 0:
         return None
-    if row["n_drugs"] > MAX_DRUGS:
-        raise ValueError(f"drug lexicon has {row['n_drugs']} names, more than {MAX_DRUGS}")
     return row["pattern"]
 
 

@@ -31,7 +31,7 @@ def span_exact_metrics(gold: DataFrame, predictions: DataFrame, step_col: str =
         F.count(F.lit(1)).alias("n_pred"), F.count_if(F.col("_gold")).alias("tp")
     )
     gold_counts = gold.groupBy("label").agg(F.count(F.lit(1)).alias("n_gold"))
-    counted = gold_counts.collect()
+    counted = gold_counts.limit(MAX_LABELS + 1).collect()
     if len(counted) > MAX_LABELS:
         raise ValueError(f"{len(counted)} gold labels, more than {MAX_LABELS}")
     gold_labels = [r["label"] for r in counted]
