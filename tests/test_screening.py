@@ -82,3 +82,27 @@ def test_clusters_are_deterministic_and_flag_consistent(spark, case):
         key = tuple(getattr(stays[v], f) for f in FLAGS)
         by_flags.setdefault(key, set()).add(c)
     assert all(len(cs) == 1 for cs in by_flags.values())
+
+
+def test_classifier_learns_a_separable_rule_on_held_out_patients(spark):
+    import random
+
+    from staysight.operators import models
+
+    # Made-up stays: one per patient, random flags; therapy received exactly
+    # when an injection is dated, the rule the classifier should recover.
+    rng = random.Random(5)
+    rows = []
+    for i in range(1, 601):
+        flags = [rng.random() < 0.4 for _ in FLAGS]
+        rows.append((i, i, flags[FLAGS.index("injection")] and flags[FLAGS.index("injection_date")], *flags))
+    cols = ["visit_occurrence_id", "person_id", "label", *FLAGS]
+    labelled = spark.createDataFrame(rows, cols)
+    stays = labelled.drop("person_id", "label")
+    visits = labelled.select("visit_occurrence_id", "person_id")
+    decided = {r.visit_occurrence_id: r.received for r in models.classify_stays(stays, labelled, visits).collect()}
+    held = {r.person_id for r in labelled.filter(models.held_out(labelled.person_id)).select("person_id").collect()}
+    assert 60 <= len(held) <= 180
+    truth = {r[0]: r[2] for r in rows}
+    hits = sum(decided[v] == truth[v] for v in held)
+    assert hits >= 0.97 * len(held)
