@@ -133,6 +133,42 @@ def receiver_counts(decisions: DataFrame, procedures: DataFrame, code: str = INF
     )
 
 
+def coded_stay_detection(
+    stays: DataFrame, visits: DataFrame, procedures: DataFrame, code: str = INFUSION_CODE
+) -> DataFrame:
+    """Per care site: infusion-coded stays, how many of them the notes flag, and flagged stays without the code.
+
+    A coded stay is screened when one of its notes has a concept mention and
+    detected when one of them has an injection mention. A stay's site is the
+    smallest care site its visit rows name; stays without a site form one
+    NULL-site row. Every step is keyed by stay, and the last aggregate is
+    reduced map-side, so a site holding most stays costs one row per task.
+    """
+    coded = (
+        coded_procedures(procedures, code)
+        .select("visit_occurrence_id")
+        .filter(F.col("visit_occurrence_id").isNotNull())
+        .distinct()
+        .withColumn("coded", F.lit(True))
+    )
+    flagged = stays.select("visit_occurrence_id", "injection").withColumn("screened", F.lit(True))
+    sites = visits.filter(F.col("visit_occurrence_id").isNotNull()).groupBy("visit_occurrence_id").agg(
+        F.min("care_site_id").alias("care_site_id")
+    )
+    both = coded.join(flagged, "visit_occurrence_id", "full").join(sites, "visit_occurrence_id", "left")
+    is_coded = F.coalesce(F.col("coded"), F.lit(False))
+    injected = F.coalesce(F.col("injection"), F.lit(False))
+    counted = both.groupBy("care_site_id").agg(
+        F.count_if(is_coded).cast("long").alias("n_coded_stays"),
+        F.count_if(is_coded & F.coalesce(F.col("screened"), F.lit(False))).cast("long").alias("n_screened"),
+        F.count_if(is_coded & injected).cast("long").alias("n_detected"),
+        F.count_if(~is_coded & injected).cast("long").alias("n_uncoded_detected"),
+    )
+    return counted.withColumn(
+        "recall", F.try_divide(F.col("n_detected").cast("double"), F.col("n_coded_stays").cast("double"))
+    )
+
+
 def cluster_stays(stays: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Phenotype cluster of each stay from its 18 flags (k-means run to convergence).
 

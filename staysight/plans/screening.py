@@ -41,6 +41,15 @@ def therapy_receiver_counts(spark: SparkSession, root: str) -> DataFrame:
     return models.receiver_counts(decisions, read_table(spark, root, "procedure_occurrence"))
 
 
+def coded_stay_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Per care site, how many CAR-T-coded stays the note concepts detect, and flagged stays without the code."""
+    return models.coded_stay_detection(
+        stay_feature_frame(spark, root),
+        read_table(spark, root, "visit_occurrence"),
+        read_table(spark, root, "procedure_occurrence"),
+    )
+
+
 def cluster_stays(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Phenotype cluster of every screened stay from its 18 flags."""
     return models.cluster_stays(stay_table(spark, root), k, seed)

@@ -106,3 +106,34 @@ def test_classifier_learns_a_separable_rule_on_held_out_patients(spark):
     truth = {r[0]: r[2] for r in rows}
     hits = sum(decided[v] == truth[v] for v in held)
     assert hits >= 0.97 * len(held)
+
+
+def test_coded_stay_detection_matches_python(spark, case):
+    root, stays, _, _, _ = case
+    visits = read_table(spark, root, "visit_occurrence").collect()
+    procs = read_table(spark, root, "procedure_occurrence").collect()
+    site = {}
+    for v in visits:
+        if v.visit_occurrence_id is None:
+            continue
+        known = site.get(v.visit_occurrence_id)
+        if v.care_site_id is not None and (known is None or v.care_site_id < known):
+            site[v.visit_occurrence_id] = v.care_site_id
+        else:
+            site.setdefault(v.visit_occurrence_id, known)
+    coded = {p.visit_occurrence_id for p in procs if p.procedure_source_value == "ZCRT001" and p.visit_occurrence_id is not None}
+    want = {}
+    for v in coded | set(stays):
+        row = want.setdefault(site.get(v), [0, 0, 0, 0])
+        injected = v in stays and stays[v].injection
+        row[0] += v in coded
+        row[1] += v in coded and v in stays
+        row[2] += v in coded and injected
+        row[3] += v not in coded and injected
+    got = {
+        r.care_site_id: ([r.n_coded_stays, r.n_screened, r.n_detected, r.n_uncoded_detected], r.recall)
+        for r in screening.coded_stay_detection(spark, root).collect()
+    }
+    assert {k: v[0] for k, v in got.items()} == want
+    for counts, recall in got.values():
+        assert recall == (counts[2] / counts[0] if counts[0] else None)
