@@ -7,11 +7,11 @@ cookie boilerplate. Failing lines go, and a text that loses too large a part of
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Phrases that mark a line of boilerplate rather than content.
 BOILERPLATE = (
@@ -19,7 +19,7 @@ BOILERPLATE = (
     "privacy policy", "cookie policy", "use cookies", "uses cookies", "enable javascript", "lorem ipsum",
 )
 #: Characters between the entries of a navigation bar.
-NAVIGATION = "[|»›•·]"
+NAVIGATION = "|»›•·"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,14 +28,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words(text: Column) -> Column:
-    """White-space separated words."""
-    trimmed = F.btrim(text, F.lit(SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+"))
+    """White-space separated words; a split at one plain character needs no regular expression."""
+    return F.array_remove(F.split(F.regexp_replace(text, "[\\t-\\r]", " "), " "), "")
 
 
-def _count(text: Column, others: str) -> Column:
-    """Characters left when all runs of ``others`` are gone."""
-    return F.length(F.regexp_replace(text, others, "")).cast("long")
+def _count(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def repeated_words(tokens: Column, window: int = 8) -> Column:
@@ -56,13 +54,19 @@ def repeated_words(tokens: Column, window: int = 8) -> Column:
     return F.when(F.size(tokens) < window, 0).otherwise(let(let(hashes, grams), covered)).cast("long")
 
 
-def line_fails(line: Column, n_words: Column) -> Column:
-    """Whether a line is clutter: punctuation-heavy, a navigation bar, or boilerplate."""
-    marks = F.length(F.regexp_replace(line, "[^\\p{Punct}]+", ""))
-    punctuation = marks > F.greatest(F.lit(4), F.lit(0.7) * n_words)
-    navigation = F.length(F.regexp_replace(line, f"[^{NAVIGATION[1:]}+", "")) * 4 > n_words
-    boilerplate = F.lower(line).rlike("|".join(p.replace("(", "\\(").replace(")", "\\)") for p in BOILERPLATE))
-    return punctuation | navigation | boilerplate
+def line_fails(line: Column, marks: Column, suspect: Column) -> Column:
+    """Whether a line is clutter: over a tenth punctuation, a navigation bar, or boilerplate.
+
+    ``marks`` are the line's characters other than letters, digits and spaces; only lines of a ``suspect`` text are
+    searched for boilerplate.
+    """
+    size = F.length(line)
+    bar = let(_count(marks, NAVIGATION), lambda links: (links > 1) & (25 * links > size))
+    return (F.length(marks) > F.greatest(F.lit(4), 0.1 * size)) | ((F.length(marks) > 1) & bar) | (suspect & boilerplate(line))
+
+
+def boilerplate(text: Column) -> Column:
+    return let(F.lower(text), lambda x: reduce(lambda a, b: a | b, [F.contains(x, F.lit(p)) for p in BOILERPLATE]))
 
 
 def clean(docs: DataFrame, max_loss: float = 0.5, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
@@ -75,20 +79,25 @@ def clean(docs: DataFrame, max_loss: float = 0.5, min_words: int = 20, max_repea
     and is rejected; columns with the names of new ones are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = lambda all_lines: F.transform(all_lines, lambda x: F.struct(x.alias("line"), F.size(words(x)).alias("n")))
-    judged = lambda rows: F.transform(rows, lambda x: F.struct(
-        x["line"].alias("line"), x["n"].alias("n"), ((x["n"] > 0) & line_fails(x["line"], x["n"])).alias("fails")))
-    full = lambda rows: F.transform(F.filter(rows, lambda x: x["n"] > 0), lambda x: x["line"])
-    counted = let(let(let(F.split(text, "\n"), lines), judged), lambda rows: F.struct(
-        let(full(rows), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.aggregate(rows, F.lit(0).cast("long"), lambda n, x: n + F.when(x["fails"], x["n"]).otherwise(0)).alias("n_lost_words"),
-        F.array_join(F.transform(F.filter(rows, lambda x: ~x["fails"]), lambda x: x["line"]), "\n").alias("clean_text")))
-    tokens = let(words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
+    judged = lambda lines: let(boilerplate(text), lambda suspect: let(F.split("_marks", "\n"), lambda marks: F.transform(
+        lines, lambda x, i: F.struct(x.alias("line"), line_fails(x, F.get(marks, i), suspect).alias("fails")))))
+    lost = lambda rows: F.transform(F.filter(rows, lambda x: x["fails"]), lambda x: F.size(words(x["line"])))
+    filled = lambda lines: F.filter(lines, lambda x: x.rlike("[^ \\t-\\r]"))
+    counted = let(F.split(text, "\n"), lambda lines: F.struct(
+        let(filled(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        let(judged(lines), lambda rows: F.struct(
+            F.aggregate(lost(rows), F.lit(0).cast("long"), lambda n, x: n + x).alias("n_lost_words"),
+            F.array_join(F.transform(F.filter(rows, lambda x: ~x["fails"]), lambda x: x["line"]), "\n").alias("clean_text"),
+        )).alias("rest")))
+    tokens = let(words(text), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        repeated_words(w).alias("n_repeat_words")))
     names = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words", "clean_text", "base_failed", "kept"}
-    out = docs.select(
+    marked = docs.withColumn("_marks", F.regexp_replace(text, "[\\p{L}\\p{N} ]+", ""))
+    out = marked.select(
         *[c for c in docs.columns if c.lower() not in names], tokens.alias("_tokens"), counted.alias("_lines"),
-        (F.length(text) - _count(text, "[^ \\t-\\r]+")).alias("word_chars"), _count(text, f"[^{SYMBOLS}]+").alias("n_symbols"))
-    out = out.select("*", "_tokens.*", "_lines.*").drop("_tokens", "_lines")
+        _count(F.col("_marks"), SYMBOLS).cast("long").alias("n_symbols"))
+    out = out.select("*", "_tokens.*", "_lines.n_dup_lines", "_lines.rest.*").drop("_tokens", "_lines")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_lost_words") <= max_loss * F.col("n_words")))
