@@ -27,20 +27,16 @@ CAR_T = r"car[-\s]?t[-\s]?[c\s]"
 # Triggers that must be followed by a therapy mention (on the same line, or
 # for hospitalisation on one of the next two lines).
 HOSPITALISATION_TRIGGER = r"hospit"
-INJECTION_TRIGGERS = ("inject", "administr", "infusion", "j0")
-BILAN_TRIGGERS = (
-    "suivi",
-    "bilan",
-    "dosage",
-    "expansion",
-    "persistance",
-    "absence",
-    "ph[eé]notypage",
-    "population",
-    "d[eé]tection",
-    "recherche",
+INJECTION_TRIGGER = r"(?:inject|administr|infusion|j0)"
+BILAN_TRIGGER = (
+    r"(?:suivi|bilan|dosage|expansion|persistance|absence|ph[eé]notypage|population|d[eé]tection|recherche)"
 )
 
+# Key of the therapy pattern among the concept patterns, and how many lines
+# each label's triggers reach past their own.
+REACH = "_therapy"
+LINES_AHEAD = {"hospitalisation": 2, "injection": 0, "bilan": 0}
+
 # Concepts matched on their own.
 CANCER = r"lymphome|ldgcb|dlbcl|lcm|mcl|myelome|leucemie|\slal\s"
 APHERESE = r"aph[ée]r[èe]se"
@@ -59,18 +55,20 @@ def concept_patterns(drug_pattern: str | None) -> dict[str, str]:
     """One Java pattern per label, in label order.
 
     ``trigger.*(\\n.*)?\\n?.*THERAPY`` is written ``trigger(?:.*\\n){0,2}.*THERAPY``:
-    the same matches (the last therapy of the furthest line in reach), without
-    the stacked wildcards that make long lines quadratic to scan.
+    the same matches (the last therapy of the furthest line in reach). The
+    entry ``REACH`` holds THERAPY itself, by which text that no trigger can
+    reach a therapy from is left out of the search.
     """
     therapy = therapy_pattern(drug_pattern)
     return {
+        REACH: FLAGS + therapy,
         "hospitalisation": FLAGS + HOSPITALISATION_TRIGGER + r"(?:.*\n){0,2}.*" + therapy,
-        "injection": FLAGS + "(?:" + "|".join(INJECTION_TRIGGERS) + ").*" + therapy,
+        "injection": FLAGS + INJECTION_TRIGGER + ".*" + therapy,
         "cancer": FLAGS + CANCER,
         "apherese": FLAGS + APHERESE,
         "lymphodepletion": FLAGS + LYMPHODEPLETION,
         "bridge": FLAGS + BRIDGE,
-        "bilan": FLAGS + "(?:" + "|".join(BILAN_TRIGGERS) + ").*" + therapy,
+        "bilan": FLAGS + BILAN_TRIGGER + ".*" + therapy,
     }
 
 
@@ -151,6 +149,12 @@ NEGATION_WORDS = (
     "pas", "aucun", "aucune", "sans", "ni", "non", "jamais", "absence", "negatif", "negative",
     "exclu", "exclue", "elimine", "eliminee", "refus", "refuse",
 )
+# Denials as the second word of a mention ("injection non realisee de car-t"), and right after it ("bridge refuse").
+INNER_NEGATION_WORDS = ("non", "pas", "jamais", "refusee", "annulee")
+DENIAL_WORDS = (
+    "exclu", "exclue", "elimine", "eliminee", "refuse", "refusee", "annule", "annulee", "non realise", "non realisee",
+    "non fait", "non faite",
+)
 HYPOTHESIS_WORDS = (
     "possible", "possibles", "probable", "probablement", "eventuel", "eventuelle", "eventuellement",
     "suspicion", "suspect", "suspecte", "hypothese", "envisage", "envisagee", "envisager",
@@ -166,8 +170,12 @@ FAMILY_WORDS = (
     "tante", "cousin", "cousine", "grand-mere", "grand-pere", "grands-parents", "famille",
     "familial", "familiale", "familiaux", "parent", "parents", "neveu", "niece",
 )
+# "lymphome non hodgkinien" names a disease and denies nothing.
+NOT_HODGKIN = r"(?!(?<=non)\s+hodgkin)"
 TERMINATORS = _words(*TERMINATOR_WORDS) + "|;"
-NEGATION_CUES = _words(*NEGATION_WORDS)
+NEGATION_CUES = _words(*NEGATION_WORDS) + NOT_HODGKIN
+INNER_NEGATION_CUES = FLAGS + r"^\p{L}+\s+(?:" + "|".join(INNER_NEGATION_WORDS) + ")" + _NOT_LETTER_AFTER + NOT_HODGKIN
+DENIAL_CUES = FLAGS + r"^(?:[^\p{L}]+\p{L}+){0,2}[^\p{L}]+(?:" + "|".join(DENIAL_WORDS) + ")" + _NOT_LETTER_AFTER
 HYPOTHESIS_CUES = _words(*HYPOTHESIS_WORDS)
 HISTORY_CUES = _words(*HISTORY_WORDS)
 FAMILY_CUES = _words(*FAMILY_WORDS)

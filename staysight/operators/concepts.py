@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from staysight import lexicon
 from staysight.functions.text import normalize_text, strip
 
-# A lexicon larger than this is not a drug list; refuse to inline it in a pattern.
-MAX_DRUGS = 10_000
-
 # Matches nothing at all, not even the empty string.
 NEVER = "(?!)"
 
@@ -55,9 +52,6 @@ def drug_pattern(drugs: DataFrame, col: str = "drug") -> str | None:
     The lexicon is a small configuration table: its one aggregated row is
     brought to the driver so the pattern can be compiled once per task.
     """
-    names = drug_names(drugs, col)
-    if names.distinct().limit(MAX_DRUGS + 1).count() > MAX_DRUGS:
-        raise ValueError(f"drug lexicon has more than {MAX_DRUGS} names")
     row = drug_alternation(drugs, col).first()
     if row is None or row["n_drugs"] == 0:
         return None

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A label set larger than this is not a tagger's vocabulary.
-MAX_LABELS = 10_000
-
 SPAN_KEY = ["doc_id", "start", "end", "label"]
 
 
@@ -31,14 +28,10 @@ def span_exact_metrics(gold: DataFrame, predictions: DataFrame, step_col: str =
         F.count(F.lit(1)).alias("n_pred"), F.count_if(F.col("_gold")).alias("tp")
     )
     gold_counts = gold.groupBy("label").agg(F.count(F.lit(1)).alias("n_gold"))
-    counted = gold_counts.limit(MAX_LABELS + 1).collect()
-    if len(counted) > MAX_LABELS:
-        raise ValueError(f"{len(counted)} gold labels, more than {MAX_LABELS}")
-    gold_labels = [r["label"] for r in counted]
-    gold_total = sum(r["n_gold"] for r in counted)
+    gold_total = gold.agg(F.count(F.lit(1)).alias("n_gold"))
     steps = preds.select(step_col).distinct()
-    grid = steps.select(step_col, F.explode(F.array(*[F.lit(l) for l in gold_labels]).cast("array<string>")).alias("label"))
-    rows = grid.join(per_label, [step_col, "label"], "full").join(F.broadcast(gold_counts), "label", "left")
+    grid = steps.crossJoin(gold_counts.select("label"))  # every step has a row for every gold label
+    rows = grid.join(per_label, [step_col, "label"], "full").join(gold_counts, "label", "left")
     rows = rows.select(
         step_col,
         "label",
@@ -48,7 +41,7 @@ def span_exact_metrics(gold: DataFrame, predictions: DataFrame, step_col: str =
     )
     overall = per_label.groupBy(step_col).agg(
         F.sum("tp").cast("long").alias("tp"), F.sum("n_pred").cast("long").alias("n_pred")
-    ).select(step_col, F.lit(None).cast("string").alias("label"), "tp", "n_pred", F.lit(gold_total).cast("long").alias("n_gold"))
+    ).crossJoin(gold_total).select(step_col, F.lit(None).cast("string").alias("label"), "tp", "n_pred", "n_gold")
     both = rows.unionByName(overall)
     tp = F.col("tp").cast("double")
     return both.select(

@@ -76,13 +76,12 @@ def classify_stays(stays: DataFrame, labelled: DataFrame, visits: DataFrame) ->
     """Probability that therapy was received, for every screened stay.
 
     Logistic regression is fitted on the training patients' labelled stays.
-    When it does worse on the held-out stays than always answering the training
-    part's majority label, that constant answer is used instead, so the
-    classifier never falls below the majority baseline.
+    When it does worse on those stays than always answering their majority
+    label, that constant answer is used instead. Held-out patients' labels
+    take no part in either choice.
     """
     data = labelled.withColumn("label", F.col("label").cast("double"))
     train = _profiles(data.filter(~held_out(F.col("person_id"))), ["label"])
-    test = _profiles(data.filter(held_out(F.col("person_id"))), ["label"])
     stats = train.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("pos")).first()
     n, pos = (stats["n"] or 0.0), (stats["pos"] or 0.0)
     prior = float(pos) / n if n else 0.0
@@ -92,7 +91,7 @@ def classify_stays(stays: DataFrame, labelled: DataFrame, visits: DataFrame) ->
             maxIter=100, regParam=0.01, featuresCol="features", labelCol="label", weightCol="weight"
         ).fit(train)
         majority = 1.0 if prior >= 0.5 else 0.0
-        scored = model.transform(test)
+        scored = model.transform(train)
         check = scored.agg(
             F.sum("weight").alias("n"),
             F.sum(F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0.0)).alias("fit_ok"),

@@ -29,6 +29,8 @@ from staysight.functions.text import (
 
 MENTION_TYPE = "array<struct<start:int,end:int,label:string>>"
 NOTE_KEY = "note_id"
+# No two dates of the years 1 to 9999 lie further apart than this.
+FURTHEST_DAYS = 3_652_059
 
 
 def with_norm_text(notes: DataFrame, text_col: str = "note_text") -> DataFrame:
@@ -36,8 +38,8 @@ def with_norm_text(notes: DataFrame, text_col: str = "note_text") -> DataFrame:
     return notes.withColumn("norm_text", normalize_text(F.col(text_col)))
 
 
-def _label_candidates(norm: Column, label: str, rank: int, pattern: str) -> Column:
-    spans = regex_spans(norm, pattern)
+def _label_candidates(norm: Column, searched: Column, label: str, rank: int, pattern: str) -> Column:
+    spans = regex_spans(searched, pattern)
 
     def shape(n: Column) -> Column:
         def one(s: Column) -> Column:
@@ -55,13 +57,36 @@ def _label_candidates(norm: Column, label: str, rank: int, pattern: str) -> Colu
     return bind(norm, shape)
 
 
+def within_reach(norm: Column, therapy: str, lines_ahead: int) -> Column:
+    """``norm`` with a filler over all text from which no therapy can be reached.
+
+    A trigger counts only with a therapy after it in its own line or in the next
+    ``lines_ahead`` lines. Stretches that end in such a therapy are found from
+    line starts alone and the rest is filled, so every trigger that is left
+    matches at once, and a search takes time in proportion to the text.
+    """
+    lines = f"(?:.*\\n){{0,{lines_ahead}}}" if lines_ahead else ""
+    stretch = r"(?dmU)(?:^|\G)" + lines + ".*" + therapy.removeprefix(lexicon.FLAGS)
+    found = F.regexp_extract_all(norm, F.lit(stretch), 0)
+    fill = lambda gap: F.regexp_replace(gap, r"[^\n]", "\u0001")
+    pairs = F.zip_with(F.split(norm, stretch, -1), found, lambda gap, kept: F.concat(fill(gap), F.coalesce(kept, F.lit(""))))
+    return F.array_join(pairs, "")
+
+
 def concept_candidates(norm: Column, patterns: dict[str, str]) -> Column:
-    """Every label's matches, trimmed of white space and widened to whole tokens."""
-    parts = [
-        _label_candidates(norm, label, rank, patterns[label])
-        for rank, label in enumerate(lexicon.LABELS)
-        if label in patterns
-    ]
+    """Every label's matches, trimmed of white space and widened to whole tokens.
+
+    ``patterns`` maps labels, the caller's own included, to patterns; where
+    candidates tie, the label listed first wins.
+    """
+    therapy = patterns.get(lexicon.REACH)
+    labels = [label for label in patterns if label != lexicon.REACH]
+    parts = []
+    for rank, label in enumerate(labels):
+        searched = norm
+        if therapy and label in lexicon.LINES_AHEAD:
+            searched = within_reach(norm, therapy, lexicon.LINES_AHEAD[label])
+        parts.append(_label_candidates(norm, searched, label, rank, patterns[label]))
     return F.array_distinct(F.concat(*parts))
 
 
@@ -184,7 +209,7 @@ def resolve_date(expr: Column, ref: Column) -> Column:
     relative = r"(?U)^(il\s+y\s+a|dans)\s+([0-9]+)\s+([a-z]+)$"
 
     n = grp(relative, 2).try_cast("int")
-    n = F.when(n <= 1_000_000, n)
+    n = F.when(n <= FURTHEST_DAYS, n)
     sign = F.when(grp(relative, 1) == "dans", F.lit(1)).otherwise(F.lit(-1))
     unit = grp(relative, 3)
     shifted = (
@@ -302,19 +327,21 @@ def with_qualifiers(ctx: DataFrame) -> DataFrame:
 
     Cues are looked for in the mention's sentence, before the mention for
     negation and history and on both sides for hypothesis and family, within a
-    scope that stops at a terminator such as "mais".
+    scope that stops at a terminator such as "mais". A mention is also negated
+    by a denial in its own wording or within three words after it.
     """
     pre, post = _scope_texts(F.col("norm_text"), F.col("_sentence"), F.col("start"), F.col("end"))
 
     def cue(scope: Column, pattern: str) -> Column:
         return F.coalesce(scope.rlike(pattern), F.lit(False))
 
+    wording = slice_text(F.col("norm_text"), F.col("start"), F.col("end"))
     section_history = F.lit(False)
     if "ent_section" in ctx.columns:
         section_history = F.coalesce(F.col("ent_section").isin(list(lexicon.HISTORY_SECTIONS)), F.lit(False))
     return ctx.withColumns(
         {
-            "negation": cue(pre, lexicon.NEGATION_CUES),
+            "negation": cue(pre, lexicon.NEGATION_CUES) | cue(wording, lexicon.INNER_NEGATION_CUES) | cue(post, lexicon.DENIAL_CUES),
             "history": cue(pre, lexicon.HISTORY_CUES) | section_history,
             "hypothesis": cue(pre, lexicon.HYPOTHESIS_CUES) | cue(post, lexicon.HYPOTHESIS_CUES),
             "family": cue(pre, lexicon.FAMILY_CUES) | cue(post, lexicon.FAMILY_CUES),

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from staysight.sources import materialize
 
-# Small side tables (per-partition counts) are broadcast up to this many rows.
-BROADCAST_ROWS = 100_000
 # Width, in tokens, of the buckets used to look up the fragment holding a token position.
 TOKEN_BUCKET = 64
 # Width, in positions, of the buckets used to look up the batch holding a position.
@@ -34,12 +32,6 @@ def _materialize(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def _small_join(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    rows = small.count()
-    side = F.broadcast(small) if rows <= BROADCAST_ROWS else small
-    return big.join(side, keys, "inner")
-
-
 def ranked(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -72,7 +64,7 @@ def ranked(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_off_w"),
     )
-    joined = _small_join(local, offsets, ["_pid", *group])
+    joined = local.join(offsets, ["_pid", *group])
     out = joined.withColumn("position", (F.col("_off_n") + F.col("_local")).cast("long"))
     if weight_col:
         out = out.withColumn("before", (F.col("_off_w") + F.col("_lw")).cast("long"))
@@ -134,7 +126,7 @@ def greedy_batches(
     holds = (F.col("_lo") <= F.col("_t")) & (F.col("_t") < F.col("_hi"))
     found = hit.groupBy(*group, "_i").agg(F.min(F.when(holds, F.col("_j"))).alias("_j"))
     if group:
-        nxt = _small_join(found, sizes, group)
+        nxt = found.join(sizes, group)
         end = F.col("_count")
     else:
         nxt = found

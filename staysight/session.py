@@ -1,8 +1,7 @@
 """Session settings the jobs are written for.
 
-On a cluster the session comes from ``spark-submit``; ``configure`` only sets
-what the jobs rely on (adaptive execution, skew-join splitting, UTC session
-time) and leaves every other setting to the deployment.
+On a cluster the session comes from ``spark-submit`` with ``JOB_SETTINGS``:
+adaptive execution, skew-join splitting and UTC session time.
 """
 
 from __future__ import annotations
@@ -17,13 +16,6 @@ JOB_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings to an existing session."""
-    for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def local_session(
     cores: int = 8,
     checkpoint_dir: str | None = None,
@@ -43,6 +35,7 @@ def local_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.staysight.text.partitions", str(cores))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in {**JOB_SETTINGS, **(settings or {})}.items():

@@ -1,6 +1,6 @@
 """Table readers, declared schemas and output writers."""
 
-from staysight.sources.sinks import checkpoint_dir, ensure_checkpoint_dir, materialize, output_path, write_table
+from staysight.sources.sinks import checkpoint_dir, ensure_checkpoint_dir, materialize, output_path, read_published, write_table
 from staysight.sources.tables import bind_notes, read_csv_table, read_table, spread, table_path
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "materialize",
     "output_path",
     "read_csv_table",
+    "read_published",
     "read_table",
     "spread",
     "table_path",

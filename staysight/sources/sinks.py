@@ -1,16 +1,22 @@
 """Writers for the job outputs.
 
-Outputs are Parquet datasets written with ``mode("overwrite")``: a rerun after
-a stop replaces the whole output, so no row is left twice or missing. When no
-location is given, tables go under the session's warehouse folder
-(``spark.sql.warehouse.dir``), which on a cluster names shared storage.
+Every run of a job writes its table to a folder of its own and publishes it last,
+so frames of earlier runs stay readable, and a run that stops midway changes
+nothing. When no location is given, tables go under the session's warehouse
+folder (``spark.sql.warehouse.dir``), which on a cluster names shared storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Names the folder of the published run, inside a table's own folder.
+CURRENT = "_current"
+
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where output table ``name`` is written: ``out_dir`` or the warehouse folder."""
@@ -24,25 +30,29 @@ def write_table(
     schema: T.StructType | None = None,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` to ``path``, replacing earlier output, and return it read back.
+    """Write ``df`` to a new folder under ``path``, publish it and return it read back.
 
     With ``schema`` the frame is cast to that fixed layout first, so the stored
     table never depends on inferred types. Reading the written table back cuts
     the lineage: later steps start from the stored files, not a recomputation.
     """
     if schema is not None:
-        from pyspark.sql import functions as F
-
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    writer = df.write.mode("overwrite")
+    run = f"run-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{run}")
     spark = df.sparkSession
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite").text(f"{path}/{CURRENT}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/{run}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that the last finished run stored under ``path``."""
+    run = spark.read.text(f"{path}/{CURRENT}").first()[0]
+    return spark.read.parquet(f"{path}/{run}")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -25,17 +25,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+    """``df`` dealt evenly over the partitions that the setting ``spark.staysight.text.partitions`` asks for.
 
     Text annotation is CPU-bound per row; a table stored in one small file
-    would otherwise be annotated by a single task. Large tables already have
-    more splits than cores and are left as they are, without a shuffle.
+    would otherwise be annotated by a single task. Without the setting the
+    table keeps the splits of its files.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.staysight.text.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:

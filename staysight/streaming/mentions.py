@@ -19,7 +19,11 @@ BATCH_PREFIX = "batch="
 
 
 def read_mention_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The mention table written so far, in the batch job's layout."""
+    """The mention table written so far, in the batch job's layout; empty before the first batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{BATCH_PREFIX}*")):
+        return spark.createDataFrame([], QUALIFIED_SCHEMA)
     stored = spark.read.schema(QUALIFIED_SCHEMA).option("pathGlobFilter", "*.parquet")
     return stored.parquet(f"{table_dir.rstrip('/')}/{BATCH_PREFIX}*").select(
         *[f.name for f in QUALIFIED_SCHEMA.fields]

@@ -5,19 +5,23 @@ cut after the last terminator, is searched for negation, history, hypothesis
 and family cues; the text after it, cut at the first terminator, for
 hypothesis and family cues. A cue or terminator is a whole word or word
 sequence (no letter directly before or after it inside the scope). A mention
-under an "antecedents" header is history as well.
+under an "antecedents" header is history as well. Its own second word or one
+of the three words after it may also deny the mention.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
+import pandas as pd
 import pytest
 
 from staysight import lexicon
 from staysight.operators import concepts
 from staysight.plans import notes as plans
-from staysight.sources import read_table
+from staysight.sources import bind_notes, read_table
 from tests.test_concepts import BUILT as CONCEPT_NOTES
 from tests.test_concepts import MORE, python_matches, python_patterns
 from tests.test_text import normalize, sections, sentences
@@ -58,6 +62,14 @@ def _terminators(scope: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _denied(pre: str, wording: str, post: str) -> bool:
+    pre, wording = (re.sub(r"non\s+hodgkin", "nonhodgkin", x) for x in (pre, wording))
+    words = re.findall(r"[^\W\d_]+", wording)
+    second = len(words) > 1 and re.match(r"[^\W\d_]+\s", wording) and words[1] in lexicon.INNER_NEGATION_WORDS
+    near = re.match(r"(?:[\W\d_]+[^\W\d_]+){0,2}[\W\d_]+(?:" + "|".join(lexicon.DENIAL_WORDS) + r")(?![^\W\d_])", post)
+    return _has_word(pre, lexicon.NEGATION_WORDS) or bool(second) or bool(near)
+
+
 def python_qualified(text: str, patterns: dict[str, str]) -> set[tuple]:
     norm = normalize(text)
     sents = sentences(text)
@@ -71,7 +83,7 @@ def python_qualified(text: str, patterns: dict[str, str]) -> set[tuple]:
                 section = name
         in_history_section = section in lexicon.HISTORY_SECTIONS
         if sent is None:
-            out.add((start, end, label, variant, None, False, in_history_section, False, False))
+            out.add((start, end, label, variant, None, _denied("", norm[start:end], ""), in_history_section, False, False))
             continue
         a, b, sentence_text = sent
         before = norm[a:start]
@@ -87,7 +99,7 @@ def python_qualified(text: str, patterns: dict[str, str]) -> set[tuple]:
                 label,
                 variant,
                 sentence_text,
-                _has_word(pre, lexicon.NEGATION_WORDS),
+                _denied(pre, norm[start:end], post),
                 _has_word(pre, lexicon.HISTORY_WORDS) or in_history_section,
                 _has_word(pre, lexicon.HYPOTHESIS_WORDS) or _has_word(post, lexicon.HYPOTHESIS_WORDS),
                 _has_word(pre, lexicon.FAMILY_WORDS) or _has_word(post, lexicon.FAMILY_WORDS),
@@ -128,6 +140,21 @@ def test_qualifiers_follow_the_rule(spark, data_root, drug_rows, folder):
         assert got.get(note_id, set()) == python_qualified(text, want_patterns), note_id
 
 
+def test_denials_around_a_mention(spark, drug_rows):
+    notes = {
+        1: ("Lymphome exclu.", True),
+        2: ("Bridge refusé par le patient.", True),
+        3: ("Injection non réalisée de CAR-T cells.", True),
+        4: ("Lymphome non hodgkinien, bridge en cours.", False),
+        5: ("Injection de CAR-T cells sans incident.", False),
+    }  # made up for this test
+    rows = [(i, text, dt.date(2021, 3, 1)) for i, (text, _) in notes.items()]
+    table = bind_notes(spark, pd.DataFrame(rows, columns=["note_id", "note_text", "note_date"]))
+    found = plans.qualified_mentions(table, concepts.patterns_from_drugs(drug_rows)).collect()
+    assert {r.note_id for r in found} == set(notes)
+    assert all(r.negation == notes[r.note_id][1] for r in found)
+
+
 def test_built_cues_are_seen(spark, data_root, drug_rows):
     df = _frames(spark, data_root)["built"].filter("note_id >= 30")
     rows = plans.qualified_mentions(df, concepts.patterns_from_drugs(drug_rows)).collect()
