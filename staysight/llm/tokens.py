@@ -23,7 +23,7 @@ from staysight.llm.blocks import mix64
 
 SHARD_IDS = 4 << 20
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 _U = np.uint64
 SHARD_SCHEMA = T.StructType(
