@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 from staysight.llm.blocks import mix64
 
 SHARD_IDS = 4 << 20
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Encoded words that a worker remembers; those not met again for that long are forgotten.
+REMEMBERED_WORDS = 400_000
 
 _U = np.uint64
 SHARD_SCHEMA = T.StructType(
@@ -44,11 +45,13 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.whole = Tokenizer.from_file(path)
         setup = json.loads(self.whole.to_str())
         self.pattern = compile(setup["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = tuple(t["content"] for t in setup["added_tokens"])
         self.tokenize = self.whole.model.tokenize
+        self.code = "H" if self.whole.get_vocab_size() <= 1 << 16 else "I"
         self.type = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
         # the byte-level alphabet: printable bytes stand for themselves, the others for characters from 256 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -56,15 +59,21 @@ class WordEncoder(dict):
         self.alphabet = {b: 256 + i for i, b in enumerate(others)}
 
     def __missing__(self, word: str) -> bytes:
-        if max(word) < "Ā" and not any(s in word for s in self.special):
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        self[word] = out = self.older.get(word) or self._encode(word)
+        return out
+
+    def _encode(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            ids = [t.id for t in self.tokenize(word.lower())]
+        elif max(word) < "Ā" and not any(s in word for s in self.special):
             pieces = self.pattern.findall(unicodedata.normalize("NFC", word).lower())
             ids = [t.id for p in pieces for t in self.tokenize(p.encode().decode("latin-1").translate(self.alphabet))]
         else:
             ids = self.whole.encode(word, add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = out = np.array(ids, self.type).tobytes()
-        return out
+        return array(self.code, ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text.isprintable() and any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split() alone
