@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 FLAGS = "(?dU)"
 
 SPAN_TYPE = "array<struct<start:int,end:int,text:string>>"
+# Spans are placed in blocks of so many.
+BLOCK = 64
 
 # A token is a run of letters, a run of decimal digits, or one character that
 # is neither a letter, a digit nor white space.
@@ -88,28 +90,49 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _fold(gaps: Column, found: Column, pieces: bool) -> Column:
-    pairs = F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("g"), m.alias("m")))
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("out"))
-
-    def step(acc: Column, x: Column) -> Column:
-        g_len = F.coalesce(F.length(x["g"]), F.lit(0))
-        m_len = F.coalesce(F.length(x["m"]), F.lit(0))
-        if pieces:
-            span = F.struct(
-                acc["pos"].alias("start"), (acc["pos"] + g_len).alias("end"), x["g"].alias("text")
-            )
-            keep = x["g"].isNotNull()
-        else:
-            span = F.struct(
-                (acc["pos"] + g_len).alias("start"),
-                (acc["pos"] + g_len + m_len).alias("end"),
-                x["m"].alias("text"),
-            )
-            keep = x["m"].isNotNull()
-        out = F.when(keep, F.array_append(acc["out"], span)).otherwise(acc["out"])
-        return F.struct((acc["pos"] + g_len + m_len).alias("pos"), out.alias("out"))
-
-    folded = F.aggregate(pairs, init, step, lambda acc: acc["out"])
+    """Offsets of gaps or matches from their lengths, in time close to proportional to their number.
+
+    Appending to an array copies it. So the pairs are cut into blocks, one fold
+    finds where each block starts, and a fold per block fills its own short array.
+    """
+    pairs = F.zip_with(
+        gaps,
+        found,
+        lambda g, m: F.struct(
+            F.length(g).alias("g_len"), F.length(m).alias("m_len"), (g if pieces else m).alias("text")
+        ),
+    )
+    size = lambda x: F.coalesce(x["g_len"], F.lit(0)) + F.coalesce(x["m_len"], F.lit(0))
+
+    def block_starts(blocks: Column) -> Column:
+        def step(acc: Column, block: Column) -> Column:
+            after = F.aggregate(block, F.element_at(acc, -1), lambda n, x: n + size(x))
+            return F.array_append(acc, after)
+
+        return F.aggregate(blocks, F.array(F.lit(0)), step)
+
+    def place(block: Column, start: Column) -> Column:
+        init = F.struct(start.alias("pos"), F.array().cast(SPAN_TYPE).alias("out"))
+
+        def step(acc: Column, x: Column) -> Column:
+            gap_end = acc["pos"] + F.coalesce(x["g_len"], F.lit(0))
+            after = acc["pos"] + size(x)
+            first, last = (acc["pos"], gap_end) if pieces else (gap_end, after)
+            span = F.struct(first.alias("start"), last.alias("end"), x["text"].alias("text"))
+            out = F.when(x["text"].isNotNull(), F.array_append(acc["out"], span)).otherwise(acc["out"])
+            return F.struct(after.alias("pos"), out.alias("out"))
+
+        return F.aggregate(block, init, step, lambda acc: acc["out"])
+
+    def in_blocks(all_pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_pairs), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda i: F.slice(all_pairs, i, BLOCK))
+
+    def spans(blocks: Column) -> Column:
+        starts = F.slice(block_starts(blocks), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, place))
+
+    folded = bind(bind(pairs, in_blocks), spans)
     return F.coalesce(folded, F.array().cast(SPAN_TYPE))
 
 

@@ -7,6 +7,9 @@ have no word boundaries, on purpose: they reproduce the study's matching.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from staysight.functions.text import FLAGS
 
 # Concept labels, in priority order for overlapping mentions.
@@ -87,12 +90,22 @@ SECTIONS = (
     ("mode de vie", "mode de vie"),
 )
 
-_NAMES = "|".join(name for name, _ in SECTIONS)
 _BLANK = r"[^\S\n]*"
-# A header is a whole line holding only a section name, optionally followed by
-# a colon, with any white space around.
-HEADER = "(?dmU)^" + _BLANK + "(" + _NAMES + ")" + "(?:" + _BLANK + ":)?" + _BLANK + "$"
-HEADER_NAME = "(?dU)(" + _NAMES + ")"
+
+
+def header_pattern(sections: Sequence[tuple[str, str]]) -> str:
+    """A whole line holding only one of the header texts, optionally a colon, and any white space around."""
+    names = "|".join(re.escape(name) for name, _ in sections)
+    return "(?dmU)^" + _BLANK + "(" + names + ")" + "(?:" + _BLANK + ":)?" + _BLANK + "$"
+
+
+# Toxicities after the infusion, and the sections that report them.
+TOXICITIES = {
+    "crs": "relargage cytokinique",
+    "neurotoxicity": "neurotoxicite|icans",
+    "cytopenia": "aplasie|neutropenie|thrombopenie",
+}
+TOXICITY_SECTIONS = (("evolution", "course"), ("conclusion", "outcome"), ("traitement de sortie", "outcome"))
 
 # Sentence boundaries: after '.', '!' or '?' followed by white space, and at a
 # newline followed by an upper-case letter.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysight.functions.claims import CANCER_CODES, classify_diagnosis, parse_claim_date
+from staysight.operators.records import STUDY_END
 
 PATIENT = "nir_ano_17"
 STACKED_COLUMNS = (
@@ -165,3 +166,17 @@ def link_vital_status(stacked: DataFrame, registry: DataFrame, registry_key: str
     reg = registry.select(*REGISTRY_COLUMNS).filter(F.col(registry_key).isNotNull())
     joined = stacked.join(reg, stacked[PATIENT] == reg[registry_key], "left")
     return joined.select(*[stacked[c] for c in STACKED_COLUMNS], *[reg[c] for c in REGISTRY_COLUMNS])
+
+
+def survival_from_first_claim(cohort: DataFrame, registry: DataFrame, cutoff: str = STUDY_END) -> DataFrame:
+    """``cancer``, ``time`` in days and ``event`` of each cohort patient that the registry knows.
+
+    Time runs from the first claim to the earliest death date of the patient's
+    registry rows, or to ``cutoff`` for those alive on that day.
+    """
+    last_day = F.to_date(F.lit(cutoff))
+    deaths = registry.groupBy(F.col("ben_idt_ano").alias(PATIENT)).agg(F.min("ben_dcd_dte").alias("death"))
+    known = cohort.where("cancer is not null and care_date is not null").join(deaths, PATIENT)
+    died = F.coalesce(F.col("death") <= last_day, F.lit(False))
+    end = F.when(died, F.col("death")).otherwise(last_day)
+    return known.select("cancer", F.datediff(end, "care_date").alias("time"), died.cast("int").alias("event"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staysight import lexicon
 
 TITLE_FLAGS = (("hospit_title", "hospit"), ("hemato_title", "hemato"), ("crh_title", "crh"))
+INFUSION_CODE = "ZCRT001"
 DISCHARGE_CLASSES = ("CRH-HOSPI", "CRH-HEMATO", "CRH-S", "CRH-J")
 SECTION_FLAGS = (
     ("hospit_in_motif", "hospitalisation", "motif"),
@@ -94,13 +95,16 @@ def note_features(screening: DataFrame) -> DataFrame:
     return grouped.select("note_id", "visit_occurrence_id", *FEATURES)
 
 
-def stay_features(screening: DataFrame) -> DataFrame:
+def stay_features(screening: DataFrame, leave_out_denied: bool = False) -> DataFrame:
     """The 18 flags of each stay: each true when true for one of its notes with a mention.
 
     Notes without a stay are left out; a stay none of whose notes has a
-    mention has no row.
+    mention has no row. With ``leave_out_denied``, mentions that the note
+    denies don't count as mentions.
     """
     kept = screening.filter(F.col("visit_id").isNotNull())
+    if leave_out_denied:
+        kept = kept.filter(~F.col("negation"))
     grouped = kept.groupBy(F.col("visit_id").alias("visit_occurrence_id")).agg(
         *label_aggregates(),
         *note_attribute_aggregates(),
@@ -108,3 +112,28 @@ def stay_features(screening: DataFrame) -> DataFrame:
         date_aggregate(),
     )
     return grouped.select("visit_occurrence_id", *FEATURES)
+
+
+def infusion_evidence(screening: DataFrame, procedures: DataFrame, code: str = INFUSION_CODE) -> DataFrame:
+    """What the notes say of an injection and what the procedure codes say, for each patient with either.
+
+    A mention is affirmed when it is neither denied, nor uncertain or planned,
+    nor about a relative.
+    """
+    affirmed = ~(F.col("negation") | F.col("hypothesis") | F.col("family"))
+    told = screening.where("label = 'injection'").groupBy("person_id").agg(
+        F.count("*").alias("n_mentions"),
+        F.count_if(affirmed).alias("n_affirmed"),
+        F.min(F.when(affirmed, F.col("ent_date"))).alias("text_date"),
+    )
+    coded = procedures.where(F.col("procedure_source_value") == code).groupBy("person_id").agg(
+        F.lit(True).alias("coded"), F.min(F.to_date("procedure_datetime")).alias("coded_date")
+    )
+    return told.join(coded, "person_id", "full").select(
+        "person_id",
+        F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"),
+        F.coalesce("n_affirmed", F.lit(0)).alias("n_affirmed"),
+        "text_date",
+        F.coalesce("coded", F.lit(False)).alias("coded"),
+        "coded_date",
+    )

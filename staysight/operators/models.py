@@ -15,9 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staysight.operators.features import FEATURES
+from staysight.operators.features import FEATURES, INFUSION_CODE
 
-INFUSION_CODE = "ZCRT001"
 HELD_OUT_BUCKETS = 5
 
 

@@ -9,6 +9,8 @@ exploded only at the end, and duplicates are removed on the small output rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,18 +156,22 @@ def sentence_spans(text: Column) -> Column:
     return F.filter(trimmed, lambda s: s["end"] > s["start"])
 
 
-def section_spans(norm: Column, text: Column) -> Column:
-    """Sections of a note: from each header line to the next header or the end of text."""
-    headers = regex_spans(norm, lexicon.HEADER)
+def section_spans(norm: Column, text: Column, sections: Sequence[tuple[str, str]] = lexicon.SECTIONS) -> Column:
+    """Sections of a note: from each header line to the next header or the end of text.
+
+    ``sections`` pairs header texts, as they read after normalisation, with section names.
+    """
+    pattern = lexicon.header_pattern(sections)
+    headers = regex_spans(norm, pattern)
     marks = F.transform(
         headers,
         lambda h: F.struct(
             (h["start"] + leading_space(h["text"])).alias("start"),
             (h["end"] - trailing_space(h["text"])).alias("stop"),
-            F.regexp_extract(h["text"], lexicon.HEADER_NAME, 1).alias("name"),
+            F.regexp_extract(h["text"], pattern, 1).alias("name"),
         ),
     )
-    names = {found: shown for found, shown in lexicon.SECTIONS if found != shown}
+    names = {found: shown for found, shown in sections if found != shown}
 
     def shown(name: Column) -> Column:
         out = name
@@ -262,14 +268,14 @@ def annotate_notes(
     notes: DataFrame,
     patterns: dict[str, str],
     overlap: str = "resolve",
-    sections: bool = True,
+    sections: Sequence[tuple[str, str]] = lexicon.SECTIONS,
     dates: bool = True,
 ) -> DataFrame:
     """Notes with ``norm_text``, ``mentions``, ``sentences`` and optionally ``sections`` and ``dates``."""
     out = with_mentions(notes, patterns, overlap)
     out = out.withColumn("sentences", sentence_spans(F.col("note_text")))
     if sections:
-        out = out.withColumn("sections", section_spans(F.col("norm_text"), F.col("note_text")))
+        out = out.withColumn("sections", section_spans(F.col("norm_text"), F.col("note_text"), sections))
     if dates:
         out = out.withColumn("dates", date_spans(F.col("norm_text"), F.col("note_date")))
     return out

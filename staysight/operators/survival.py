@@ -7,12 +7,16 @@ the number of patients. All sites are fitted in one grouped plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staysight.operators.followup import DAYS_PER_YEAR
+from staysight.sources import materialize
 
 Z_95 = 1.959964
 DEFAULT_TICKS = (0.0, 1.0, 2.0, 3.0, 4.0, 5.0)
@@ -111,3 +115,46 @@ def at_risk_table(
         F.sum(F.when(y <= t, F.col("_d")).otherwise(0)).cast("long").alias("events"),
         F.sum(F.when(y <= t, F.col("_n") - F.col("_d")).otherwise(0)).cast("long").alias("censored"),
     )
+
+
+@F.pandas_udf(T.DoubleType())
+def _chi2_tail(chi2: pd.Series) -> pd.Series:
+    """Probability that a chi-square variable with one degree of freedom exceeds each value."""
+    return chi2.map(lambda x: math.erfc(math.sqrt(x / 2)), na_action="ignore")
+
+
+def log_rank(survival: DataFrame, site_col: str = "lib_hop") -> DataFrame:
+    """Log-rank test of equal survival for each pair of sites.
+
+    Rows are reduced to sites and distinct times first. That small table is
+    then repeated once per other site; the list of sites is held on the driver,
+    since the result has a row for each pair of them anyway.
+    """
+    rows = select_strata(survival, None, site_col)
+    per_time = materialize(rows.groupBy(F.col(site_col).alias("site"), "time").agg(
+        F.count("*").alias("n"), F.sum("event").cast("long").alias("d")))
+    sites = [row.site for row in per_time.select("site").distinct().collect()]
+    others = F.lit(sites) if sites else F.array().cast("array<string>")
+    paired = per_time.withColumn("other", F.explode(others)).where("site != other")
+    first = F.col("site") < F.col("other")
+    sides = paired.groupBy(
+        F.least("site", "other").alias("site_a"), F.greatest("site", "other").alias("site_b"), "time"
+    ).agg(
+        F.sum("n").alias("n"), F.sum("d").alias("d"),
+        F.sum(F.when(first, F.col("n")).otherwise(0)).alias("n_a"), F.sum(F.when(first, F.col("d")).otherwise(0)).alias("d_a"),
+    )
+    onward = Window.partitionBy("site_a", "site_b").orderBy(F.desc("time")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    at_risk = sides.withColumn("at_risk", F.sum("n").over(onward)).withColumn("share", F.sum("n_a").over(onward) / F.col("at_risk"))
+    spread = F.col("d") * F.col("share") * (1 - F.col("share")) * (F.col("at_risk") - F.col("d"))
+    tested = at_risk.groupBy("site_a", "site_b").agg(
+        F.sum("n_a").alias("n_a"),
+        (F.sum("n") - F.sum("n_a")).alias("n_b"),
+        F.sum("d_a").alias("events_a"),
+        (F.sum("d") - F.sum("d_a")).alias("events_b"),
+        F.sum(F.col("d") * F.col("share")).alias("expected_a"),
+        F.sum(F.coalesce(F.try_divide(spread, F.col("at_risk") - 1), F.lit(0.0))).alias("variance"),
+    )
+    chi2 = F.when(F.col("variance") > 0, F.pow(F.col("events_a") - F.col("expected_a"), 2.0) / F.col("variance"))
+    return tested.withColumn("chi2", chi2).withColumn("p_value", _chi2_tail("chi2")).drop("variance")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staysight.operators import claims as ops
+from staysight.operators import survival
 from staysight.sources import output_path, read_table, write_table
 
 
@@ -87,3 +89,11 @@ def cohort_vital_status(spark: SparkSession, root: str, out_dir: str | None = No
     """All claims with the registry's vital status, written as the linked table."""
     linked = ops.link_vital_status(_stacked(spark, root), read_table(spark, root, "ir_ben_r"))
     return write_table(linked, output_path(spark, "cohort_vital_status", out_dir))
+
+
+def claims_survival_by_cancer(spark: SparkSession, root: str) -> DataFrame:
+    """Kaplan-Meier survival from the first CAR-T claim, per cancer type."""
+    cohort = ops.claims_cohort(_stacked(spark, root))
+    times = ops.survival_from_first_claim(cohort, read_table(spark, root, "ir_ben_r"))
+    curves = survival.kaplan_meier(times, site_col="cancer")
+    return curves.withColumn("time", F.col("time").cast("int")).drop("time_years")

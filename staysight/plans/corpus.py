@@ -7,13 +7,17 @@ distributed ranks and joins, so no step gathers the corpus into one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staysight.functions.text import slice_text
 from staysight.operators import corpus, evaluation, ordering, tagger
-from staysight.sources import output_path, read_table, spread, write_table
+from staysight.sources import materialize, output_path, read_table, spread, write_table
 
 BUDGET = 4096
 EPOCHS = 2
@@ -107,42 +111,58 @@ def evaluate_ner_predictions(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.span_exact_metrics(gold, read_table(spark, root, "ner_predictions"))
 
 
+def train_tagger(
+    spark: SparkSession, root: str, out_dir: str | None = None, steps: Sequence[int] = EVAL_STEPS
+) -> dict[int, str]:
+    """Train the tagger on the training tokens and save it at each step count; returns where each model lies."""
+    examples = materialize(corpus.token_bio_labels(training_fragments(spark, root)))
+    folder = f"{output_path(spark, 'ner_tagger', out_dir)}/run-{uuid.uuid4().hex}"
+    paths = {step: f"{folder}/step={step}" for step in steps}
+    for step, path in paths.items():
+        tagger.fit_tagger(examples, ["doc_id", "fragment_index"], step).save(path)
+    return paths
+
+
+def _tag_test_documents(docs: DataFrame, path: str) -> DataFrame:
+    test_docs = docs.filter(F.col("split") == "test").select("doc_id", "text")
+    return tagger.merge_tags(tagger.predict_tags(PipelineModel.load(path), test_docs))
+
+
 def train_ner_tagger(
     spark: SparkSession,
     root: str,
     out_dir: str | None = None,
     steps: Sequence[int] = EVAL_STEPS,
 ) -> DataFrame:
-    """Train the tagger on the training tokens, saving and scoring it at each step count.
-
-    Each model is saved under ``<out>/ner_tagger/step=<n>``; the returned
-    table holds the exact-match scores on the test documents for every step.
-    """
-    docs = read_corpus(spark, root).documents
-    fragments = corpus.drop_unannotated(corpus.split_paragraphs(docs))
-    examples = corpus.token_bio_labels(fragments).cache()
-    gold = evaluation.gold_spans(docs)
-    test_docs = docs.filter(F.col("split") == "test").select("doc_id", "text")
-    scored = []
-    base = output_path(spark, "ner_tagger", out_dir)
-    for step in steps:
-        model = tagger.fit_tagger(examples, ["doc_id", "fragment_index"], step)
-        model.write().overwrite().save(f"{base}/step={step}")
-        spans = tagger.merge_tags(tagger.predict_tags(model, test_docs))
-        scored.append(spans.withColumn("step", F.lit(step)))
-    predictions = scored[0]
-    for more in scored[1:]:
-        predictions = predictions.unionByName(more)
-    metrics = evaluation.span_exact_metrics(gold, predictions)
-    out = write_table(metrics, output_path(spark, "ner_tagger_scores", out_dir))
-    examples.unpersist()
-    return out
-
-
-def tag_spans(spark: SparkSession, root: str, max_iter: int = EVAL_STEPS[-1]) -> DataFrame:
-    """Train the tagger, apply it to the test documents and merge its tags into spans."""
+    """Train and save the tagger; returns its exact-match scores on the test documents for every step count."""
     docs = read_corpus(spark, root).documents
-    fragments = corpus.drop_unannotated(corpus.split_paragraphs(docs))
-    model = tagger.fit_tagger(corpus.token_bio_labels(fragments), ["doc_id", "fragment_index"], max_iter)
-    test_docs = docs.filter(F.col("split") == "test").select("doc_id", "text")
-    return tagger.merge_tags(tagger.predict_tags(model, test_docs))
+    paths = train_tagger(spark, root, out_dir, steps)
+    tagged = [_tag_test_documents(docs, path).withColumn("step", F.lit(step)) for step, path in paths.items()]
+    predictions = materialize(reduce(DataFrame.unionByName, tagged))
+    metrics = evaluation.span_exact_metrics(evaluation.gold_spans(docs), predictions)
+    return write_table(metrics, output_path(spark, "ner_tagger_scores", out_dir))
+
+
+def _saved_tagger(spark: SparkSession, root: str, model: str | None) -> str:
+    return model or train_tagger(spark, root, steps=EVAL_STEPS[-1:])[EVAL_STEPS[-1]]
+
+
+def tag_spans(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Entity spans in the test documents by the tagger saved at ``model``; without one, it is trained first."""
+    return _tag_test_documents(read_corpus(spark, root).documents, _saved_tagger(spark, root, model))
+
+
+def tag_clinical_notes(
+    spark: SparkSession, root: str, model: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Entity spans in all clinical notes by the tagger saved at ``model``, stored; without one, it is trained first."""
+    notes = read_table(spark, root, "note").select("note_id", "person_id", "visit_occurrence_id", "note_text")
+    notes = spread(notes.where("note_text != ''").dropDuplicates(["note_id"]))
+    saved = PipelineModel.load(_saved_tagger(spark, root, model))
+    texts = notes.select("note_id", F.col("note_text").alias("text"))
+    spans = tagger.merge_tags(tagger.predict_tags(saved, texts, ["note_id"]), ["note_id"])
+    wording = slice_text(F.col("note_text"), F.col("start"), F.col("end")).alias("lexical_variant")
+    found = notes.join(spans, "note_id").select(
+        "note_id", "person_id", "visit_occurrence_id", "start", "end", "label", wording
+    )
+    return write_table(found, output_path(spark, "tagged_notes", out_dir))

@@ -9,13 +9,17 @@ schemas, replacing earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staysight.functions.text import slice_text
+from staysight import lexicon
+from staysight.functions.text import FLAGS, slice_text
 from staysight.operators import concepts, features, notes as ann, tokens
-from staysight.sources import output_path, read_table, spread, write_table
+from staysight.sources import bind_notes, output_path, read_table, spread, write_table
 
 MENTION_KEY = ["note_id", "start", "end", "label"]
 
@@ -69,8 +73,8 @@ STAY_SCHEMA = T.StructType(
 )
 
 
-def _notes(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "note"))
+def _notes(spark: SparkSession, root: str, table: str = "note") -> DataFrame:
+    return spread(read_table(spark, root, table))
 
 
 def concept_patterns(spark: SparkSession, root: str) -> dict[str, str]:
@@ -153,6 +157,26 @@ def screening_mentions(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return out.dropDuplicates(MENTION_KEY)
 
 
+def own_mentions(
+    spark: SparkSession,
+    notes: DataFrame | pd.DataFrame,
+    concepts: dict[str, str],
+    sections: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """Mentions of the caller's own concepts, placed in the caller's own sections.
+
+    ``notes`` may be a Spark or a pandas frame. ``concepts`` maps labels to
+    patterns and ``sections`` pairs header texts with section names, both as
+    they read in normalised text; where mentions tie, the first label wins.
+    """
+    patterns = {label: FLAGS + pattern for label, pattern in concepts.items()}
+    annotated = ann.annotate_notes(_texted(bind_notes(spark, notes)), patterns, sections=sections, dates=False)
+    found = ann.mention_context(ann.explode_mentions(annotated))
+    return found.select(
+        "note_id", "person_id", "visit_occurrence_id", "start", "end", "label", "lexical_variant", "ent_section"
+    ).dropDuplicates(MENTION_KEY)
+
+
 def mention_dates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Mentions with their candidate dates, before the nearest one is chosen."""
     ctx = ann.with_candidate_dates(ann.mention_context(mention_rows(notes, patterns)))
@@ -311,8 +335,18 @@ def extract_screening_mentions(spark: SparkSession, root: str, out_dir: str | No
     return write_table(table, output_path(spark, "screening_mentions", out_dir), SCREENING_SCHEMA)
 
 
-def _screening(spark: SparkSession, root: str) -> DataFrame:
-    return screening_mentions(_notes(spark, root), concept_patterns(spark, root))
+def _screening(spark: SparkSession, root: str, table: str = "note") -> DataFrame:
+    return screening_mentions(_notes(spark, root, table), concept_patterns(spark, root))
+
+
+def toxicity_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of toxicities after the infusion, each with the part of the report that holds it."""
+    return own_mentions(spark, _notes(spark, root), lexicon.TOXICITIES, lexicon.TOXICITY_SECTIONS)
+
+
+def patient_infusion_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient, injection mentions that the notes affirm beside the procedure codes."""
+    return features.infusion_evidence(_screening(spark, root), read_table(spark, root, "procedure_occurrence"))
 
 
 def notes_with_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -354,9 +388,11 @@ def note_features(spark: SparkSession, root: str) -> DataFrame:
     return features.note_features(_screening(spark, root))
 
 
-def stay_feature_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The 18-flag stay representation, computed but not stored."""
-    return features.stay_features(_screening(spark, root))
+def stay_feature_frame(
+    spark: SparkSession, root: str, table: str = "note", leave_out_denied: bool = False
+) -> DataFrame:
+    """The 18-flag stay representation from the notes of ``table``, computed but not stored."""
+    return features.stay_features(_screening(spark, root, table), leave_out_denied)
 
 
 def screen_stay_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

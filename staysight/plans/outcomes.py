@@ -82,6 +82,11 @@ def at_risk_table(
     return survival.at_risk_table(time_to_event(spark, root), sites, ticks)
 
 
+def compare_site_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Log-rank test of survival without palliative care for each pair of hospital sites."""
+    return survival.log_rank(time_to_event(spark, root))
+
+
 def describe_cohort_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Counts, deaths, age at index stay and follow-up per hospital site."""
     persons = read_table(spark, root, "person")

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staysight.operators import models
+from staysight.operators import labs, models
 from staysight.plans.notes import stay_feature_frame
-from staysight.sources import materialize, read_table
+from staysight.sources import materialize, output_path, read_table, write_table
 
 
-def stay_table(spark: SparkSession, root: str) -> DataFrame:
+def stay_table(spark: SparkSession, root: str, table: str = "note") -> DataFrame:
     """The stay features, computed once and read back from the checkpoint folder."""
-    return materialize(stay_feature_frame(spark, root))
+    return materialize(stay_feature_frame(spark, root, table))
 
 
 def training_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -27,14 +27,19 @@ def training_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def classify_therapy_stays(spark: SparkSession, root: str) -> DataFrame:
-    """Probability and decision that CAR-T therapy was received, for every screened stay."""
-    stays = stay_table(spark, root)
+def classify_therapy_stays(spark: SparkSession, root: str, table: str = "note") -> DataFrame:
+    """Probability and decision that CAR-T therapy was received, for every stay screened by the notes of ``table``."""
+    stays = stay_table(spark, root, table)
     visits = read_table(spark, root, "visit_occurrence")
     labelled = materialize(models.training_labels(stays, visits, read_table(spark, root, "procedure_occurrence")))
     return models.classify_stays(stays, labelled, visits)
 
 
+def classify_reported_stays(spark: SparkSession, root: str) -> DataFrame:
+    """The same decision from the reports written at the end of each stay, which tell of that stay alone."""
+    return classify_therapy_stays(spark, root, "stay_report")
+
+
 def therapy_receiver_counts(spark: SparkSession, root: str) -> DataFrame:
     """Screened patients, judged receivers, and their agreement with procedure codes."""
     decisions = classify_therapy_stays(spark, root)
@@ -53,3 +58,20 @@ def coded_stay_detection(spark: SparkSession, root: str) -> DataFrame:
 def cluster_stays(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Phenotype cluster of every screened stay from its 18 flags."""
     return models.cluster_stays(stay_table(spark, root), k, seed)
+
+
+def infusion_lab_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of each lab code's results per CAR-T infusion stay."""
+    return labs.infusion_lab_profiles(
+        read_table(spark, root, "measurement"), read_table(spark, root, "procedure_occurrence")
+    )
+
+
+def phenotype_infusion_stays(
+    spark: SparkSession, root: str, k: int = 4, seed: int = 7, out_dir: str | None = None
+) -> DataFrame:
+    """Phenotype of each CAR-T infusion stay by its lab results; stores a description of the phenotypes."""
+    profiles = materialize(infusion_lab_profiles(spark, root))
+    clusters = labs.phenotypes(profiles, k, seed)
+    write_table(labs.describe_phenotypes(clusters, profiles), output_path(spark, "infusion_phenotypes", out_dir))
+    return clusters

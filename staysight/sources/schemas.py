@@ -124,6 +124,7 @@ TABLES: dict[str, T.StructType] = {
     "person": PERSON,
     "visit_occurrence": VISIT_OCCURRENCE,
     "note": NOTE,
+    "stay_report": NOTE,
     "measurement": MEASUREMENT,
     "procedure_occurrence": PROCEDURE_OCCURRENCE,
     "endpoints": ENDPOINTS,
