@@ -97,8 +97,7 @@ def _midpoint_edges(crowd: DataFrame, radius: int) -> DataFrame:
     """
     flips = [sum(1 << i for i in c) for n in range(radius // 2 + 1) for c in combinations(range(64), n)]
     flips = [x - (1 << 64) if x >> 63 else x for x in flips]
-    spark = crowd.sparkSession
-    near = crowd.crossJoin(F.broadcast(spark.createDataFrame([(x,) for x in flips], "flip long")))
+    near = crowd.select("fingerprint", F.explode(F.lit(np.array(flips, np.int64))).alias("flip"))
     near = near.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("mid"))
     first = near.groupBy("mid").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
     return near.join(first, "mid").where("a != fingerprint").select("a", F.col("fingerprint").alias("b"))
