@@ -22,18 +22,19 @@ def boundaries(texts: Texts, bits: int, gap: int) -> np.ndarray:
     """Ends of all chunks, document ends included, as sorted positions in the joined bytes.
 
     A boundary needs ``bits`` zero bits of the hash of the last 16 bytes, no other such place in the ``gap`` bytes
-    before it, and the first byte of a character after it.
+    before it, and the first byte of a character after it. All these bytes are of one document, so equal documents are
+    cut alike whatever texts lie next to them.
     """
     rolling = _GEAR[texts.data]
     for n in (1, 2, 4, 8):
         rolling[n:] += rolling[:-n].copy() << np.uint16(n)
     at = np.flatnonzero(rolling >> np.uint16(16 - bits) == 0) + 1
-    at = at[np.diff(at, prepend=-gap - 1) > gap]
-    at = at[at < len(texts.data)]
-    at = at[texts.data[at] & 0xC0 != 0x80]
     ends = texts.starts + texts.lengths
-    inside = np.searchsorted(texts.starts, at, side="right") - 1
-    at = at[(at > texts.starts[inside]) & (at < ends[inside])]
+    owner = np.searchsorted(texts.starts, at, side="right") - 1
+    inside = (at >= texts.starts[owner] + 16) & (at < ends[owner])
+    at, owner = at[inside], owner[inside]
+    at = at[(np.diff(at, prepend=0) > gap) | (np.diff(owner, prepend=-1) > 0)]
+    at = at[texts.data[at] & 0xC0 != 0x80]
     return np.sort(np.concatenate([at, ends[texts.lengths > 0]]))
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import pytest
+
 from staysight.llm import chunks, repeats
+from staysight.llm.blocks import Texts
 from staysight.llm.spans import cut
 from tests.llm.conftest import prose
 
@@ -54,3 +57,21 @@ def test_copies_keep_the_first(docs):
     rows = {r.doc_id: r for r in chunks.repeated_chunks(docs).collect()}
     assert not rows[0].spans
     assert [(s.start, s.end) for s in rows[1].spans] == [(0, rows[1].n_bytes)]
+
+
+@pytest.mark.parametrize("gap", [8, 40])
+def test_neighbours_move_no_boundary(gap):
+    text = prose(11, 80).encode()
+    alone = chunks.boundaries(Texts.of([text]), 5, gap).tolist()
+    for seed in range(200):
+        texts = Texts.of([prose(seed, 7).encode(), b"", text])
+        ends = chunks.boundaries(texts, 5, gap) - texts.starts[2]
+        assert ends[ends > 0].tolist() == alone
+
+
+def test_short_copies_behind_different_texts(spark):
+    texts = [x for i in range(40) for x in (prose(100 + i, 6), "The same short notice stands behind every other text.")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r for r in chunks.repeated_chunks(table).collect()}
+    assert not rows[1].spans
+    assert all([(s.start, s.end) for s in rows[i].spans] == [(0, rows[i].n_bytes)] for i in range(3, 80, 2))
