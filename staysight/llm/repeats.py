@@ -48,8 +48,7 @@ def _runs(length: int):
         short = hashes(at, at + part)
         places = _U((1 << int(len(short)).bit_length()) - 1)
         left = _lowest(short & ~places | at.astype(_U), width) & places
-        right = places - (_lowest(short & ~places | (places - at.astype(_U)), width) & places)
-        names, twice = short[left], left != right
+        names = short[left]
         owner = np.repeat(np.arange(len(texts)), texts.lengths + 1)[: len(names)]
         valid = at[: len(names)] + length <= (texts.starts + texts.lengths)[owner]
         starts = np.flatnonzero(valid)
@@ -57,7 +56,7 @@ def _runs(length: int):
             return none, (none, none, none, none, none)
         new = np.flatnonzero((np.diff(names[starts], prepend=~names[starts[:1]]) != 0) | (np.diff(starts, prepend=-2) != 1))
         first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
-        inner = np.add.reduceat(twice[starts].astype(np.int64), new) > 0
+        inner = left[first] != left[last]  # equal strings of one run have their name at different places
         docs = owner[first]
         offset = texts.starts[docs]
         return docs, (names[first].view(np.int64), hashes(first, last + length).view(np.int64), first - offset,

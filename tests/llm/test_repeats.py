@@ -36,6 +36,14 @@ def test_short_strings_and_periodic_texts(spark):
     assert {r.doc_id: bytes(r.kept) for r in rows} == left_over({i: t.encode() for i, t in enumerate(texts)}, 20)
 
 
+def test_text_of_a_critical_period(spark):
+    texts = ["ten bytes.\n" * 3, prose(7, 20)]  # each line has 20 - 20 // 2 + 1 bytes
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = repeats.without_spans(table, repeats.repeated_strings(table, length=20)).collect()
+    want = left_over({i: t.encode() for i, t in enumerate(texts)}, 20)
+    assert {r.doc_id: bytes(r.kept) for r in rows} == want and not want[0]
+
+
 def test_passages_survive_insertions(spark):
     shared = prose(9, 60)
     texts = [prose(1, 80) + " " + shared, "ü " + prose(2, 33) + " " + shared + " " + prose(3, 20), prose(4, 100), None]
