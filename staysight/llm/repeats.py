@@ -89,11 +89,17 @@ def _strings(length: int):
     return run
 
 
+def _with_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``found`` with the ``text`` of their document, a NULL ``doc_id`` included."""
+    texts = docs.select(F.col("doc_id").alias("_id"), "text")
+    return texts.join(found, F.col("_id").eqNullSafe(F.col("doc_id"))).drop("_id")
+
+
 def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id``, ``n_bytes`` and the byte ``spans`` covered by strings of ``length`` bytes that start twice or more.
 
-    Texts count as UTF-8 bytes, and no string spans two documents. ``doc_id`` names a document: it must not repeat.
-    NULL and empty texts have no spans.
+    Texts count as UTF-8 bytes, and no string spans two documents. ``doc_id`` names a document: it must not repeat, and
+    one document at most may have a NULL there. NULL and empty texts have no spans.
     """
     names = ("name", "whole", "first", "last", "inner")
     runs = explode_texts(docs, lambda: _runs(length), [T.StructField(n, T.LongType()) for n in names])
@@ -109,7 +115,7 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     open_runs = texts.join(mixed, "name").select("one.*", "copies").groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last", "copies")).alias("runs"))
     schema = T.StructType([docs.schema["doc_id"]] + [T.StructField(n, T.LongType()) for n in ("string", "start", "copies")])
-    strings = docs.select("doc_id", "text").join(open_runs, "doc_id").mapInArrow(_strings(length), schema)
+    strings = _with_texts(docs, open_runs).mapInArrow(_strings(length), schema)
     again = strings.groupBy("string").agg(F.sum("copies").alias("all")).where("`all` > 1")
     single = strings.where("copies = 1").join(again, "string").select("doc_id", "start", (F.col("start") + length).alias("end"))
     sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
@@ -129,4 +135,4 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_bytes", T.LongType()), T.StructField("spans", SPANS),
                            T.StructField("kept", T.BinaryType()), T.StructField("kept_sha256", T.StringType())])
-    return docs.select("doc_id", "text").join(spans, "doc_id").mapInArrow(run, schema)
+    return _with_texts(docs, spans).mapInArrow(run, schema)

@@ -44,6 +44,13 @@ def test_text_of_a_critical_period(spark):
     assert {r.doc_id: bytes(r.kept) for r in rows} == want and not want[0]
 
 
+def test_a_document_without_id_is_kept(spark):
+    texts = {None: prose(1, 30) + " " + prose(2, 9), 1: prose(3, 5) + prose(1, 30), 2: prose(4, 20)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = repeats.without_spans(table, repeats.repeated_strings(table, length=20)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == left_over({i: t.encode() for i, t in texts.items()}, 20)
+
+
 def test_passages_survive_insertions(spark):
     shared = prose(9, 60)
     texts = [prose(1, 80) + " " + shared, "ü " + prose(2, 33) + " " + shared + " " + prose(3, 20), prose(4, 100), None]
