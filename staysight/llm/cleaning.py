@@ -57,8 +57,8 @@ def repeated_words(tokens: Column, window: int = 8) -> Column:
 def line_fails(line: Column, marks: Column, suspect: Column) -> Column:
     """Whether a line is clutter: over a tenth punctuation, a navigation bar, or boilerplate.
 
-    ``marks`` are the line's characters other than letters, digits and spaces; only lines of a ``suspect`` text are
-    searched for boilerplate.
+    ``marks`` are the line's characters other than letters, digits and spaces; vowel signs, accents and joiners belong
+    to their letters. Only lines of a ``suspect`` text are searched for boilerplate.
     """
     size = F.length(line)
     bar = let(_count(marks, NAVIGATION), lambda links: (links > 1) & (25 * links > size))
@@ -93,7 +93,7 @@ def clean(docs: DataFrame, max_loss: float = 0.5, min_words: int = 20, max_repea
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).alias("n_repeat_words")))
     names = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words", "clean_text", "base_failed", "kept"}
-    marked = docs.withColumn("_marks", F.regexp_replace(text, "[\\p{L}\\p{N} ]+", ""))
+    marked = docs.withColumn("_marks", F.regexp_replace(text, "[\\p{L}\\p{M}\\p{N}\\p{Cf} ]+", ""))
     out = marked.select(
         *[c for c in docs.columns if c.lower() not in names], tokens.alias("_tokens"), counted.alias("_lines"),
         _count(F.col("_marks"), SYMBOLS).cast("long").alias("n_symbols"))
