@@ -33,8 +33,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, stored in an order in which small sources come more often than their size alone would have it."""
-    places = mixing.mix(docs, mixing.proportional_weights(docs, 0.7)).select("doc_id", "mix_slot", "mix_offset")
+    """All documents, in an order in which small sources have more than their natural share from beginning to end.
+
+    For that, documents of small sources come again until every source has been used up.
+    """
+    places = mixing.mix(docs, mixing.proportional_weights(docs, 0.7), repeat=True).select("doc_id", "mix_slot", "mix_offset")
     placed = docs.join(places.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return placed.orderBy("mix_slot", "mix_offset", "doc_id").select(*docs.columns)
 
