@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_mixed_sources_keep_their_weights_to_the_end(spark):
@@ -18,3 +19,12 @@ def test_mixed_sources_keep_their_weights_to_the_end(spark):
     first, second = (Counter(s for _, s in part) for part in (stream[:half], stream[half:]))
     assert len(first) == len(second) == 5
     assert all(abs(first[s] - second[s]) <= 2 for s in first)
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d = (prose(i, 80) for i in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, a), (None, b), (None, b), (None, c), (3, d), (3, c + " " + b), (4, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (3, d), (3, c + " " + b), (4, None)])
