@@ -195,6 +195,18 @@ def _read(row: dict, keys: np.ndarray) -> np.ndarray:
     return np.where(known, _array(row, "slots", "<i8")[at], -1)
 
 
+def _places(row: dict) -> np.ndarray:
+    """Position in its shard of every stored document, through the index where the document is the first with its key."""
+    keys, own = _array(row, "keys", "<i8"), np.arange(row["n_docs"])
+    nulls = np.unpackbits(_array(row, "nulls", np.uint8), count=len(own)).astype(bool)
+    at = _read(row, keys)
+    again = (at >= 0) & (at < own) & (keys[at] == keys)
+    at = np.where(nulls | again, own, at)
+    if (at != own).any():
+        raise ValueError(f"the index of shard {row['shard']} does not lead to its documents")
+    return at
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -204,7 +216,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def documents(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``.
 
-    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    Documents are found through each shard's index; one that doesn't lead to all of them is an error. The checksum is
+    that of the ids as little-endian unsigned 32-bit integers.
     """
     store = spark.read.schema(SHARD_SCHEMA).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -212,8 +225,8 @@ def documents(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            ends = _array(row, "ends", "<i8")
-            begins = np.append(0, ends[:-1])
+            ends, at = _array(row, "ends", "<i8"), _places(row)
+            begins, ends = np.append(0, ends[:-1])[at], ends[at]
             ids = _array(row, "ids", f"<u{row['id_bytes']}").astype("<u4").data
             nulls = np.unpackbits(_array(row, "nulls", np.uint8), count=len(ends)).astype(bool)
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
@@ -222,7 +235,7 @@ def documents(spark: SparkSession, path: str) -> DataFrame:
                  pa.array(begins), pa.array(ends - begins), pa.array(sums, pa.int64())],
                 names=["shard", "doc_id", "begin", "n_tokens", "ids_crc32"])
 
-    rows = store.select("shard", "ids", "id_bytes", "ends", "keys", "nulls").mapInArrow(
+    rows = store.drop("low_key", "high_key", "n_ids").mapInArrow(
         run, "shard long, doc_id long, begin long, n_tokens long, ids_crc32 long")
     return rows.join(starts, "shard").select(
         "doc_id", (F.col("before") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")
