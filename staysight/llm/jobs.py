@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.llm import chunks, classifier, cleaning, decontamination, language_model, mixing, repeats, secrets, simhash, tokens
+from staysight.llm import (
+    chunks, classifier, cleaning, decontamination, language_model, lines, mixing, repeats, secrets, simhash, tokens)
 from staysight.llm.spans import span_bytes
 from staysight.sources import ensure_checkpoint_dir, table_path
 
@@ -111,3 +112,9 @@ def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of each document that repeat earlier text of the corpus, by content-defined chunks."""
     found = chunks.repeated_chunks(read(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", span_bytes().alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "spans")
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the lines that ten documents or more share."""
+    out = lines.drop_shared_lines(read(spark, root, "documents"), documents=10, keep_first=False)
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("clean_text", 256).alias("kept_sha256"))
