@@ -6,48 +6,44 @@ range-partitioned on the order instead; each partition numbers its rows and
 the small table of per-partition counts gives every partition its offset.
 
 Greedy packing in a fixed order ("add the next fragment while the batch stays
-within budget") is a chain: each batch start depends on the previous one. With
-prefix sums, the start that follows a start ``i`` is a lookup, ``next(i)``, and
-the batch starts are the orbit of the first position under ``next``. The orbit
-is found by pointer doubling: ``next`` composed with itself doubles its reach
-each round, so ``log2(batches)`` rounds of joins mark every start.
+within budget") is a chain: each batch start depends on the previous one. What a
+partition inherits from those before it is only how full the open batch is. So
+every partition states what it hands on for each possible fill, one chain over
+these small tables gives every partition its start, and the partitions are then
+packed side by side: a fixed number of passes, however many batches there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staysight.sources import materialize
 
-# Width, in tokens, of the buckets used to look up the fragment holding a token position.
-TOKEN_BUCKET = 64
-# Width, in positions, of the buckets used to look up the batch holding a position.
-POSITION_BUCKET = 256
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
 
 def ranked(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str],
     weight_col: str | None = None,
+    part_col: str | None = None,
 ) -> DataFrame:
     """Add ``position``: the 0-based rank of each row in its group by ``order_cols``.
 
     With ``weight_col``, also add ``before``: the sum of the weights of the
-    group's earlier rows. ``order_cols`` must order each group totally.
+    group's earlier rows. ``order_cols`` must order each group totally. With
+    ``part_col``, add the number of the range of positions that the row lies in.
     """
     group, order = list(group_cols), list(order_cols)
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(parts, *group, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = _materialize(ranged)
+    ranged = materialize(ranged)
     w = Window.partitionBy("_pid", *group).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(w) - 1)
     weight = F.col(weight_col) if weight_col else F.lit(0)
@@ -68,6 +64,8 @@ def ranked(
     out = joined.withColumn("position", (F.col("_off_n") + F.col("_local")).cast("long"))
     if weight_col:
         out = out.withColumn("before", (F.col("_off_w") + F.col("_lw")).cast("long"))
+    if part_col:
+        out = out.withColumn(part_col, F.col("_pid"))
     return out.drop("_pid", "_local", "_lw", "_off_n", "_off_w")
 
 
@@ -85,6 +83,45 @@ def seeded_order(
     return ranked(keyed, ["epoch"], ["_shuffle", *keys]).drop("_shuffle")
 
 
+def _next_starts(sums: np.ndarray, budget: int) -> np.ndarray:
+    """For a batch starting at each row, the row at which the next one starts."""
+    return np.maximum(np.searchsorted(sums, sums[:-1] + budget, "right") - 1, np.arange(1, len(sums)))
+
+
+def _first_starts(sums: np.ndarray, budget: int, used: np.ndarray) -> np.ndarray:
+    """The row that opens the first batch of its own when the open batch holds ``used``; more than the budget closes it."""
+    return np.where(used > budget, 0, np.searchsorted(sums, np.maximum(budget - used, 0), "right") - 1)
+
+
+def handed_on(sizes: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """How full the open batch is behind these rows, and how many they open, for every fill it can have before them.
+
+    Fills run from 0 to the budget; one more stands for a batch that takes no further row.
+    """
+    n, sums = len(sizes), np.append(0, np.cumsum(sizes))
+    after = _next_starts(sums, budget).tolist()
+    last, opened = list(range(n)), [1] * n
+    for i in range(n - 1, -1, -1):
+        if after[i] < n:
+            last[i], opened[i] = last[after[i]], opened[after[i]] + 1
+    used = np.arange(budget + 2)
+    first = _first_starts(sums, budget, used)
+    inside = np.minimum(first, n - 1)
+    fill = np.where(first == n, used + sums[-1], sums[-1] - sums[np.array(last)[inside]])
+    return np.minimum(fill, budget + 1), np.where(first == n, 0, np.array(opened)[inside])
+
+
+def pack(sizes: np.ndarray, budget: int, used: int, batch: int) -> np.ndarray:
+    """The batch of each row, when batch number ``batch`` is open before them and holds ``used``."""
+    sums = np.append(0, np.cumsum(sizes))
+    after, starts = _next_starts(sums, budget), np.zeros(len(sizes), np.int64)
+    at = int(_first_starts(sums, budget, np.array(used)))
+    while at < len(sizes):
+        starts[at] = 1
+        at = after[at]
+    return batch + np.cumsum(starts)
+
+
 def greedy_batches(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -99,72 +136,33 @@ def greedy_batches(
     ``position``, ``batch_index`` (0-based per group) and ``batch_tokens``.
     """
     group = list(group_cols)
-    rows = ranked(df, group, order_cols, size_col)
-    rows = _materialize(rows)
-    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_count"))
-
-    # next(i): first position whose running total passes before(i) + budget.
-    size = F.col(size_col)
-    cover = rows.filter(size > 0).select(
-        *group,
-        F.col("position").alias("_j"),
-        F.col("before").alias("_lo"),
-        (F.col("before") + size).alias("_hi"),
-        F.explode(
-            F.sequence(
-                F.floor(F.col("before") / TOKEN_BUCKET),
-                F.floor((F.col("before") + size - 1) / TOKEN_BUCKET),
-            )
-        ).alias("_bucket"),
-    )
-    probe = rows.select(
-        *group,
-        F.col("position").alias("_i"),
-        (F.col("before") + F.lit(budget)).alias("_t"),
-    ).withColumn("_bucket", F.floor(F.col("_t") / TOKEN_BUCKET))
-    hit = probe.join(cover, [*group, "_bucket"], "left")
-    holds = (F.col("_lo") <= F.col("_t")) & (F.col("_t") < F.col("_hi"))
-    found = hit.groupBy(*group, "_i").agg(F.min(F.when(holds, F.col("_j"))).alias("_j"))
-    if group:
-        nxt = found.join(sizes, group)
-        end = F.col("_count")
-    else:
-        nxt = found
-        end = F.lit(rows.count())
-    nxt = nxt.withColumn("_next", F.greatest(F.col("_i") + 1, F.coalesce(F.col("_j"), end)))
-    step = _materialize(nxt.select(*group, "_i", "_next"))
-
-    # Batch starts: the orbit of position 0 under next, by pointer doubling.
-    starts = rows.filter(F.col("position") == 0).select(*group, F.col("position").alias("_i"))
-    jump = step
-    while True:
-        reached = starts.join(jump, [*group, "_i"]).select(*group, F.col("_next").alias("_i"))
-        reached = reached.join(starts, [*group, "_i"], "left_anti")
-        valid = reached.join(rows.select(*group, F.col("position").alias("_i")), [*group, "_i"], "left_semi")
-        valid = _materialize(valid)
-        if valid.isEmpty():
-            break
-        starts = _materialize(starts.unionByName(valid))
-        a, b = jump.alias("a"), jump.alias("b")
-        cond = [F.col(f"a.{g}") == F.col(f"b.{g}") for g in group] + [F.col("a._next") == F.col("b._i")]
-        jump = _materialize(
-            a.join(b, cond).select(*[F.col(f"a.{g}") for g in group], F.col("a._i"), F.col("b._next"))
-        )
-
-    # Number the starts and give each row the batch whose [start, end) holds it.
-    numbered = ranked(starts.join(step, [*group, "_i"]), group, ["_i"])
-    spans = numbered.select(
-        *group,
-        F.col("position").alias("batch_index"),
-        F.col("_i").alias("_s"),
-        F.col("_next").alias("_e"),
-        F.explode(
-            F.sequence(F.floor(F.col("_i") / POSITION_BUCKET), F.floor((F.col("_next") - 1) / POSITION_BUCKET))
-        ).alias("_pb"),
-    )
-    placed = rows.withColumn("_pb", F.floor(F.col("position") / POSITION_BUCKET)).join(
-        spans, [*group, "_pb"], "inner"
-    ).filter((F.col("_s") <= F.col("position")) & (F.col("position") < F.col("_e")))
-    totals = placed.groupBy(*group, "batch_index").agg(F.sum(size).alias("batch_tokens"))
-    out = placed.join(totals, [*group, "batch_index"], "inner")
-    return out.drop("_pb", "_s", "_e", "before").withColumn("batch_index", F.col("batch_index").cast("int"))
+    rows = materialize(ranked(df, group, order_cols, size_col, part_col="_part").drop("before"))
+    keys = [rows.schema[g] for g in group]
+    thin = rows.select(*group, "_part", "position", F.col(size_col).cast("long").alias("size"))
+
+    def tables(part: pd.DataFrame) -> pd.DataFrame:
+        fill, opened = handed_on(part.sort_values("position")["size"].to_numpy(), budget)
+        return part[[*group, "_part"]].head(1).assign(fill=[fill.astype("<i8").tobytes()], opened=[opened.astype("<i8").tobytes()])
+
+    def chain(parts: pd.DataFrame) -> pd.DataFrame:
+        parts, used, batch, starts = parts.sort_values("_part"), budget + 1, -1, []
+        for fill, opened in zip(parts["fill"], parts["opened"]):
+            starts.append((used, batch))
+            used, batch = int(np.frombuffer(fill, "<i8")[used]), batch + int(np.frombuffer(opened, "<i8")[used])
+        return parts[[*group, "_part"]].assign(used=[u for u, _ in starts], batch=[b for _, b in starts])
+
+    def place(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("position")
+        batches = pack(part["size"].to_numpy(), budget, int(part["used"].iloc[0]), int(part["batch"].iloc[0]))
+        return part[[*group, "position"]].assign(batch_index=batches)
+
+    part = T.StructField("_part", T.IntegerType())
+    longs = lambda *names: [T.StructField(n, T.LongType()) for n in names]
+    binary = [T.StructField(n, T.BinaryType()) for n in ("fill", "opened")]
+    borders = thin.groupBy(*group, "_part").applyInPandas(tables, T.StructType([*keys, part, *binary]))
+    starts = borders.groupBy(*group).applyInPandas(chain, T.StructType([*keys, part, *longs("used", "batch")]))
+    placed = thin.join(starts, [*group, "_part"]).groupBy(*group, "_part").applyInPandas(
+        place, T.StructType([*keys, *longs("position", "batch_index")]))
+    out = rows.drop("_part").join(placed, [*group, "position"])
+    total = F.sum(size_col).over(Window.partitionBy(*group, "batch_index"))
+    return out.withColumns({"batch_tokens": total, "batch_index": F.col("batch_index").cast("int")})

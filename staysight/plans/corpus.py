@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,10 @@ BUDGET = 4096
 EPOCHS = 2
 SEED = 13
 EVAL_STEPS = (5, 10, 20)
+# Batches that one training step takes in parallel.
+STEP_BATCHES = 4
+# A tagger has two tags for each label; a label column with more values than this is taken for an error.
+MAX_LABELS = 1000
 
 
 def read_corpus(spark: SparkSession, root: str) -> corpus.StandoffCorpus:
@@ -111,21 +114,55 @@ def evaluate_ner_predictions(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.span_exact_metrics(gold, read_table(spark, root, "ner_predictions"))
 
 
+def training_steps(
+    spark: SparkSession, root: str, steps: int, batches: int = STEP_BATCHES, seed: int = SEED, budget: int = BUDGET
+) -> DataFrame:
+    """The tokens and tags of the first ``steps`` training steps, each of so many token-budgeted batches.
+
+    The batches of one epoch follow those of the one before, for as many epochs as the steps need.
+    """
+    examples = corpus.token_bio_labels(training_fragments(spark, root)).groupBy("doc_id", "fragment_index").agg(
+        F.sort_array(F.collect_list(F.struct("token_index", "token", "tag"))).alias("t"))
+    examples = materialize(examples.select("doc_id", "fragment_index", F.col("t.token").alias("tokens"), F.col("t.tag").alias("tags")))
+    least = -(-(examples.agg(F.sum(F.size("tokens"))).first()[0] or budget) // budget)
+    packed = ner_training_batches(spark, root, -(-steps * batches // least), seed, budget)
+    counts = packed.groupBy("epoch").agg((F.max("batch_index") + 1).alias("n"))
+    earlier = counts.select(F.col("epoch").alias("earlier"), F.col("n").alias("m"))
+    starts = counts.join(F.broadcast(earlier), F.col("earlier") < F.col("epoch"), "left").groupBy("epoch").agg(
+        F.coalesce(F.sum("m"), F.lit(0)).alias("first"))
+    numbered = packed.join(F.broadcast(starts), "epoch").withColumn("batch", F.col("first") + F.col("batch_index"))
+    numbered = numbered.withColumn("step", F.floor(F.col("batch") / batches) + 1).where(F.col("step") <= steps)
+    place = F.xxhash64("epoch", "doc_id", "fragment_index").alias("place")
+    return numbered.join(examples, ["doc_id", "fragment_index"]).select("step", "batch", place, "tokens", "tags")
+
+
 def train_tagger(
-    spark: SparkSession, root: str, out_dir: str | None = None, steps: Sequence[int] = EVAL_STEPS
+    spark: SparkSession, root: str, out_dir: str | None = None, steps: Sequence[int] = EVAL_STEPS, start: str | None = None
 ) -> dict[int, str]:
-    """Train the tagger on the training tokens and save it at each step count; returns where each model lies."""
-    examples = materialize(corpus.token_bio_labels(training_fragments(spark, root)))
+    """Train the tagger on the training batches and save it after each of ``steps``; returns where each model lies.
+
+    Every step continues from the one before. With ``start``, the path of a saved tagger, training goes on behind its
+    last step.
+    """
     folder = f"{output_path(spark, 'ner_tagger', out_dir)}/run-{uuid.uuid4().hex}"
-    paths = {step: f"{folder}/step={step}" for step in steps}
-    for step, path in paths.items():
-        tagger.fit_tagger(examples, ["doc_id", "fragment_index"], step).save(path)
+    labels = [r.label for r in label_vocabulary(spark, root).select("label").take(MAX_LABELS + 1)]
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"the corpus has more than {MAX_LABELS} labels")
+    model = tagger.load(spark, start) if start else tagger.Tagger.new(labels)
+    stored = f"{folder}/batches"
+    training_steps(spark, root, max(steps)).repartitionByRange("step").sortWithinPartitions("step").write.parquet(stored)
+    batches, paths = spark.read.parquet(stored), {}
+    while model.steps < max(steps):
+        model = tagger.train_step(model, batches.where(F.col("step") == model.steps + 1))
+        if model.steps in steps:
+            paths[model.steps] = f"{folder}/step={model.steps}"
+            tagger.save(spark, model, paths[model.steps])
     return paths
 
 
 def _tag_test_documents(docs: DataFrame, path: str) -> DataFrame:
     test_docs = docs.filter(F.col("split") == "test").select("doc_id", "text")
-    return tagger.merge_tags(tagger.predict_tags(PipelineModel.load(path), test_docs))
+    return tagger.tag_spans(tagger.load(docs.sparkSession, path), test_docs)
 
 
 def train_ner_tagger(
@@ -134,7 +171,7 @@ def train_ner_tagger(
     out_dir: str | None = None,
     steps: Sequence[int] = EVAL_STEPS,
 ) -> DataFrame:
-    """Train and save the tagger; returns its exact-match scores on the test documents for every step count."""
+    """Train and save the tagger; returns its exact-match scores on the test documents at every saved step."""
     docs = read_corpus(spark, root).documents
     paths = train_tagger(spark, root, out_dir, steps)
     tagged = [_tag_test_documents(docs, path).withColumn("step", F.lit(step)) for step, path in paths.items()]
@@ -158,9 +195,8 @@ def tag_clinical_notes(
     """Entity spans in all clinical notes by the tagger saved at ``model``, stored; without one, it is trained first."""
     notes = read_table(spark, root, "note").select("note_id", "person_id", "visit_occurrence_id", "note_text")
     notes = spread(notes.where("note_text != ''").dropDuplicates(["note_id"]))
-    saved = PipelineModel.load(_saved_tagger(spark, root, model))
-    texts = notes.select("note_id", F.col("note_text").alias("text"))
-    spans = tagger.merge_tags(tagger.predict_tags(saved, texts, ["note_id"]), ["note_id"])
+    saved = tagger.load(spark, _saved_tagger(spark, root, model))
+    spans = tagger.tag_spans(saved, notes.select("note_id", F.col("note_text").alias("text")), ["note_id"])
     wording = slice_text(F.col("note_text"), F.col("start"), F.col("end")).alias("lexical_variant")
     found = notes.join(spans, "note_id").select(
         "note_id", "person_id", "visit_occurrence_id", "start", "end", "label", wording
