@@ -1,10 +1,10 @@
 """Column helpers for text: normalisation, regex spans with offsets, tokens.
 
 Everything here is a JVM-side expression. A regex's matches and offsets come
-from one recipe: ``regexp_extract_all`` gives the matches, ``split`` on the same
-pattern gives the gaps between them (both walk ``Matcher.find``, so they agree),
-and a fold over (gap, match) lengths gives code-point offsets. Offsets are
-0-based and end-exclusive throughout.
+from one recipe: the pattern runs once to put a mark on both sides of every
+match, the text is cut at the marks, and a fold over the lengths of gaps and
+matches gives code-point offsets. Offsets are 0-based and end-exclusive
+throughout.
 
 Patterns use Java syntax with ``(?dU)``: ``.`` stops only at ``\\n`` and ``\\s``
 means any Unicode white space, as in the normalised text the patterns target.
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 FLAGS = "(?dU)"
 
+# A noncharacter, which texts don't hold, and what stands for one that is there all the same.
+MARK, NO_MARK = "\uffff", "\ufffe"
+
 SPAN_TYPE = "array<struct<start:int,end:int,text:string>>"
 # Spans are placed in blocks of so many.
 BLOCK = 64
@@ -136,15 +139,28 @@ def _fold(gaps: Column, found: Column, pieces: bool) -> Column:
     return F.coalesce(folded, F.array().cast(SPAN_TYPE))
 
 
+def cut_at(text: Column, pattern: str) -> Column:
+    """``text`` as an array in which gaps and matches of ``pattern`` take turns, a gap first and last."""
+    marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(NO_MARK)), pattern, f"{MARK}$0{MARK}")
+    return F.split(marked, MARK, -1)
+
+
+def matches_in(parts: Column) -> Column:
+    """Offsets of the matches in an array that ``cut_at`` gives."""
+    return bind(parts, lambda ps: _fold(F.filter(ps, lambda _, i: i % 2 == 0), F.filter(ps, lambda _, i: i % 2 == 1), pieces=False))
+
+
+def _gaps_in(parts: Column) -> Column:
+    return bind(parts, lambda ps: _fold(F.filter(ps, lambda _, i: i % 2 == 0), F.filter(ps, lambda _, i: i % 2 == 1), pieces=True))
+
+
 def regex_spans(text: Column, pattern: str) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` with their offsets.
 
     Returns ``array<struct<start, end, text>>``; empty for NULL text. The
     pattern must not match the empty string.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gaps = F.split(text, pattern, -1)
-    return _fold(gaps, found, pieces=False)
+    return matches_in(cut_at(text, pattern))
 
 
 def split_spans(text: Column, pattern: str) -> Column:
@@ -152,9 +168,7 @@ def split_spans(text: Column, pattern: str) -> Column:
 
     Zero-width patterns cut without consuming characters.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gaps = F.split(text, pattern, -1)
-    return _fold(gaps, found, pieces=True)
+    return _gaps_in(cut_at(text, pattern))
 
 
 def count_tokens(text: Column) -> Column:

@@ -168,6 +168,11 @@ DENIAL_WORDS = (
     "exclu", "exclue", "elimine", "eliminee", "refuse", "refusee", "annule", "annulee", "non realise", "non realisee",
     "non fait", "non faite",
 )
+# Verbs by which a clause denies what it is about ("le lymphome n'est pas retrouve"), as participles without their endings.
+DENIED_VERBS = (
+    "retrouve", "realise", "fait", "effectue", "administre", "pratique", "indique", "retenu", "confirme", "observe", "envisage",
+    "mis en evidence", "eu lieu", "visible", "present",
+)
 HYPOTHESIS_WORDS = (
     "possible", "possibles", "probable", "probablement", "eventuel", "eventuelle", "eventuellement",
     "suspicion", "suspect", "suspecte", "hypothese", "envisage", "envisagee", "envisager",
@@ -189,6 +194,13 @@ TERMINATORS = _words(*TERMINATOR_WORDS) + "|;"
 NEGATION_CUES = _words(*NEGATION_WORDS) + NOT_HODGKIN
 INNER_NEGATION_CUES = FLAGS + r"^\p{L}+\s+(?:" + "|".join(INNER_NEGATION_WORDS) + ")" + _NOT_LETTER_AFTER + NOT_HODGKIN
 DENIAL_CUES = FLAGS + r"^(?:[^\p{L}]+\p{L}+){0,2}[^\p{L}]+(?:" + "|".join(DENIAL_WORDS) + ")" + _NOT_LETTER_AFTER
+DENYING_VERBS = (
+    FLAGS + r"(?:^|[^\p{L}])n(?:e\s+|')\p{L}+\s+(?:pas|plus|jamais)\s+(?:pu\s+)?(?:etre\s+|ete\s+)?(?:" + "|".join(DENIED_VERBS) + ")e?s?" + _NOT_LETTER_AFTER
+)
+# A comma between clauses or list items, and the words that join list items.
+COMMA = FLAGS + r",(?!\p{Nd})"
+LIST_BEFORE = _words("ou", "ni")
+LIST_AFTER = FLAGS + r"^(?:[^\p{L},]+\p{L}+){0,2}[^\p{L},]+(?:ou|ni)" + _NOT_LETTER_AFTER
 HYPOTHESIS_CUES = _words(*HYPOTHESIS_WORDS)
 HISTORY_CUES = _words(*HISTORY_WORDS)
 FAMILY_CUES = _words(*FAMILY_WORDS)

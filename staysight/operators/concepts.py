@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +48,37 @@ def drug_alternation(drugs: DataFrame, col: str = "drug") -> DataFrame:
     )
 
 
+def names_pattern(names: Iterable[str]) -> str:
+    """A pattern for the longest of the ``names`` that starts at a position.
+
+    Names share the letters they begin with, so a position is given up at the
+    first letter that continues no name, however many names there are.
+    """
+    tree: dict = {}
+    for name in names:
+        node = tree
+        for letter in name:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def written(node: dict) -> str:
+        ways = [(c if c.isalnum() else "\\" + c) + written(after) for c, after in sorted(node.items()) if c]
+        if not ways:
+            return ""
+        joined = ways[0] if len(ways) == 1 and "" not in node else "(?:" + "|".join(ways) + ")"
+        return joined + "?" if "" in node else joined
+
+    return written(tree)
+
+
 def drug_pattern(drugs: DataFrame, col: str = "drug") -> str | None:
-    """The lexicon's literal-match pattern as a string, or None for an empty lexicon.
+    """The pattern that finds the lexicon's names in normalised text, or None for an empty lexicon.
 
-    The lexicon is a small configuration table: its one aggregated row is
-    brought to the driver so the pattern can be compiled once per task.
+    The lexicon is a configuration table: its names are brought to the driver so
+    the pattern can be compiled once per task.
     """
-    row = drug_alternation(drugs, col).first()
-    if row is None or row["n_drugs"] == 0:
-        return None
-    return row["pattern"]
+    names = [r.name for r in drug_names(drugs, col).distinct().collect()]
+    return names_pattern(names) if names else None
 
 
 def patterns_from_drugs(drugs: DataFrame, col: str = "drug") -> dict[str, str]:

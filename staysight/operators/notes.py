@@ -2,9 +2,10 @@
 
 Each note is annotated in place: its mentions, sentences, section headers and
 date expressions become array columns of the note row, computed by JVM-side
-regular expressions and folds. Nothing here shuffles; the per-note arrays are
-exploded only at the end, and duplicates are removed on the small output rows
-(repeated note rows give identical output rows).
+regular expressions and folds. Nothing here shuffles. What a mention needs of its note
+(its sentence, section and dates) is looked up inside the note, so the rows that
+are exploded at the end are small; duplicates are removed on them (repeated note
+rows give identical output rows).
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from staysight import lexicon
 from staysight.functions.text import (
+    BLOCK,
     bind,
     count_tokens,
+    cut_at,
     leading_space,
+    matches_in,
     normalize_text,
     regex_spans,
     slice_text,
@@ -40,23 +44,19 @@ def with_norm_text(notes: DataFrame, text_col: str = "note_text") -> DataFrame:
     return notes.withColumn("norm_text", normalize_text(F.col(text_col)))
 
 
-def _label_candidates(norm: Column, searched: Column, label: str, rank: int, pattern: str) -> Column:
-    spans = regex_spans(searched, pattern)
-
-    def shape(n: Column) -> Column:
-        def one(s: Column) -> Column:
-            start = s["start"] + leading_space(s["text"])
-            end = s["end"] - trailing_space(s["text"])
-            return F.struct(
-                widen_start(n, start).alias("start"),
-                widen_end(n, end).alias("end"),
-                F.lit(rank).alias("rank"),
-                F.lit(label).alias("label"),
-            )
-
-        return F.transform(spans, one)
+def _widened(norm: Column, found: Column) -> Column:
+    """Matches of one label, trimmed of white space and widened to whole tokens."""
+    def one(s: Column) -> Column:
+        start = s["start"] + leading_space(s["text"])
+        end = s["end"] - trailing_space(s["text"])
+        return F.struct(
+            widen_start(norm, start).alias("start"),
+            widen_end(norm, end).alias("end"),
+            found["rank"].alias("rank"),
+            found["label"].alias("label"),
+        )
 
-    return bind(norm, shape)
+    return F.transform(F.filter(matches_in(found["parts"]), lambda s: s["text"] != ""), one)
 
 
 def within_reach(norm: Column, therapy: str, lines_ahead: int) -> Column:
@@ -67,37 +67,50 @@ def within_reach(norm: Column, therapy: str, lines_ahead: int) -> Column:
     line starts alone and the rest is filled, so every trigger that is left
     matches at once, and a search takes time in proportion to the text.
     """
-    lines = f"(?:.*\\n){{0,{lines_ahead}}}" if lines_ahead else ""
-    stretch = r"(?dmU)(?:^|\G)" + lines + ".*" + therapy.removeprefix(lexicon.FLAGS)
-    found = F.regexp_extract_all(norm, F.lit(stretch), 0)
-    fill = lambda gap: F.regexp_replace(gap, r"[^\n]", "\u0001")
-    pairs = F.zip_with(F.split(norm, stretch, -1), found, lambda gap, kept: F.concat(fill(gap), F.coalesce(kept, F.lit(""))))
-    return F.array_join(pairs, "")
+    stretch = r"(?dmU)(?:^|\G)(?:.*\n){0," + str(lines_ahead) + "}.*" + therapy.removeprefix(lexicon.FLAGS)
+    fill = lambda gap: F.array_join(F.transform(F.split(gap, "\n", -1), lambda line: F.repeat(F.lit("\u0001"), F.length(line))), "\n")
+    return F.array_join(F.transform(cut_at(norm, stretch), lambda x, i: F.when(i % 2 == 1, x).otherwise(fill(x))), "")
 
 
-def concept_candidates(norm: Column, patterns: dict[str, str]) -> Column:
-    """Every label's matches, trimmed of white space and widened to whole tokens.
+def _in_line(lines: Column, pattern: str) -> Column:
+    """Gaps and matches of a trigger and a therapy in one line, from ``lines`` cut at every line's last therapy.
 
-    ``patterns`` maps labels, the caller's own included, to patterns; where
-    candidates tie, the label listed first wins.
+    Such a match runs from the line's first trigger to its last therapy. An empty match stands between two gaps.
     """
-    therapy = patterns.get(lexicon.REACH)
-    labels = [label for label in patterns if label != lexicon.REACH]
-    parts = []
-    for rank, label in enumerate(labels):
-        searched = norm
-        if therapy and label in lexicon.LINES_AHEAD:
-            searched = within_reach(norm, therapy, lexicon.LINES_AHEAD[label])
-        parts.append(_label_candidates(norm, searched, label, rank, patterns[label]))
-    return F.array_distinct(F.concat(*parts))
+    def parts(x: Column, i: Column) -> Column:
+        found = bind(F.regexp_extract(x, pattern, 0), lambda m: F.array(F.lit(""), x.substr(F.lit(1), F.length(x) - F.length(m)), m))
+        return F.when(i % 2 == 1, found).otherwise(F.array(x))
 
+    return F.flatten(F.transform(lines, parts))
 
-def resolve_overlaps(candidates: Column) -> Column:
-    """Keep the longest candidate, then the earliest, then the first label; drop what overlaps.
 
-    Candidates are visited in that priority order and kept when they overlap
-    no kept span: a sequential choice, done as one fold over the note's array.
+def with_candidates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """Add ``candidates``: every label's matches in ``norm_text``, trimmed of white space and widened to whole tokens.
+
+    ``patterns`` maps labels, the caller's own included, to patterns; where
+    candidates tie, the label listed first wins. Labels that need a therapy in
+    the trigger's own line share one search for such lines.
     """
+    norm, therapy = F.col("norm_text"), patterns.get(lexicon.REACH)
+    labels = [label for label in patterns if label != lexicon.REACH]
+    ahead = {label: n for label, n in lexicon.LINES_AHEAD.items() if therapy and label in labels}
+    if 0 in ahead.values():
+        notes = notes.withColumn("lines", cut_at(norm, "(?dmU)^.*" + therapy.removeprefix(lexicon.FLAGS)))
+    found = []
+    for rank, label in enumerate(labels):
+        if label not in ahead:
+            parts = cut_at(norm, patterns[label])
+        elif ahead[label] == 0:
+            parts = _in_line(F.col("lines"), patterns[label])
+        else:
+            parts = cut_at(within_reach(norm, therapy, ahead[label]), patterns[label])
+        found.append(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), parts.alias("parts")))
+    spans = bind(norm, lambda n: F.flatten(F.transform(F.array(*found), lambda one: _widened(n, one))))
+    return notes.withColumn("candidates", F.array_distinct(spans)).drop("lines")
+
+
+def _keep_longest(candidates: Column) -> Column:
+    """Visit candidates by length, start and label and keep those that overlap no kept one."""
     ordered = F.sort_array(
         F.transform(
             candidates,
@@ -116,8 +129,29 @@ def resolve_overlaps(candidates: Column) -> Column:
         span = F.struct(c["s"].alias("start"), c["e"].alias("end"), c["l"].alias("label"))
         return F.when(clash, acc).otherwise(F.array_append(acc, span))
 
-    kept = F.aggregate(ordered, F.array().cast(MENTION_TYPE), keep)
-    return F.array_sort(kept)
+    return F.aggregate(ordered, F.array().cast(MENTION_TYPE), keep)
+
+
+def resolve_overlaps(candidates: Column) -> Column:
+    """Keep the longest candidate, then the earliest, then the first label; drop what overlaps.
+
+    A choice only touches candidates that are linked by overlaps. In order of
+    their start, candidates are cut into such intervals wherever one begins at or
+    behind the end of all before it, and each interval is settled on its own.
+    """
+    interval = "array<struct<start:int,end:int,rank:int,label:string>>"
+    init = F.struct(F.lit(0).alias("reach"), F.array().cast(interval).alias("open"), F.array().cast(f"array<{interval}>").alias("closed"))
+
+    def step(acc: Column, c: Column) -> Column:
+        apart = c["start"] >= acc["reach"]
+        return F.struct(
+            F.greatest(acc["reach"], c["end"]).alias("reach"),
+            F.when(apart, F.array(c)).otherwise(F.array_append(acc["open"], c)).alias("open"),
+            F.when(apart, F.array_append(acc["closed"], acc["open"])).otherwise(acc["closed"]).alias("closed"),
+        )
+
+    intervals = F.aggregate(F.sort_array(candidates), init, step, lambda acc: F.array_append(acc["closed"], acc["open"]))
+    return F.array_sort(F.flatten(F.transform(intervals, _keep_longest)))
 
 
 def all_matches(candidates: Column) -> Column:
@@ -136,10 +170,9 @@ def with_mentions(notes: DataFrame, patterns: dict[str, str], overlap: str = "re
     ``overlap="resolve"`` keeps one mention where labels overlap;
     ``overlap="keep"`` keeps every label's matches.
     """
-    annotated = with_norm_text(notes)
-    cands = concept_candidates(F.col("norm_text"), patterns)
-    mentions = resolve_overlaps(cands) if overlap == "resolve" else all_matches(cands)
-    return annotated.withColumn("mentions", mentions)
+    annotated = with_candidates(with_norm_text(notes), patterns)
+    choose = resolve_overlaps if overlap == "resolve" else all_matches
+    return annotated.withColumn("mentions", choose(F.col("candidates"))).drop("candidates")
 
 
 def sentence_spans(text: Column) -> Column:
@@ -296,85 +329,112 @@ def explode_spans(df: DataFrame, keep: list[str], spans: Column, position: str |
     return rows.filter(F.col("_item").isNotNull()).select(*keep, position, "_item.*")
 
 
-def explode_mentions(annotated: DataFrame) -> DataFrame:
-    """One row per mention: the note's columns plus ``start``, ``end``, ``label``."""
-    keep = [c for c in annotated.columns if c != "mentions"]
-    return explode_spans(annotated, keep, F.col("mentions"))
+def _last_before(spans: Column, at: Column) -> Column:
+    """The last of the ordered ``spans`` that starts at or before ``at``."""
+    return bind(F.filter(spans, lambda s: s["start"] <= at), lambda xs: F.get(xs, F.size(xs) - 1))
 
 
-def mention_context(mentions: DataFrame) -> DataFrame:
-    """Add the mention's wording, sentence, section, qualifiers and candidate dates.
-
-    Expects the columns of ``explode_mentions`` over ``annotate_notes``.
-    """
-    start, end = F.col("start"), F.col("end")
-    out = mentions.withColumn("lexical_variant", slice_text(F.col("note_text"), start, end))
-    out = out.withColumn(
-        "_sentence",
-        F.get(F.filter("sentences", lambda s: (s["start"] <= start) & (start < s["end"])), 0),
-    )
-    if "sections" in mentions.columns:
-        before = F.filter("sections", lambda x: x["start"] <= start)
-        out = out.withColumn("ent_section", bind(before, lambda xs: F.get(xs, F.size(xs) - 1)["section"]))
-    return out
-
+def _holding(blocks: Column, at: Column) -> Column:
+    """The span around ``at``, from ordered spans in blocks: first the block is found, then the span in it."""
+    block = bind(F.filter(blocks, lambda b: F.get(b, F.lit(0))["start"] <= at), lambda bs: F.get(bs, F.size(bs) - 1))
+    return bind(_last_before(block, at), lambda s: F.when(at < s["end"], s))
 
-def _scope_texts(norm: Column, sentence: Column, start: Column, end: Column) -> tuple[Column, Column]:
-    s_start, s_end = sentence["start"], sentence["end"]
-    before = norm.substr(s_start + 1, start - s_start)
-    after = norm.substr(end + 1, s_end - end)
-    pre = F.element_at(F.split(before, lexicon.TERMINATORS, -1), -1)
-    post = F.element_at(F.split(after, lexicon.TERMINATORS, -1), 1)
-    return pre, post
 
+def explode_mentions(annotated: DataFrame) -> DataFrame:
+    """One small row per mention: its note's own columns and what it needs of the annotations.
 
-def with_qualifiers(ctx: DataFrame) -> DataFrame:
-    """Add ``negation``, ``history``, ``hypothesis`` and ``family`` (never NULL).
+    Adds ``start``, ``end``, ``label``, ``lexical_variant`` and, as far as the
+    note was annotated with them, ``sentence`` (a span with its text),
+    ``ent_section`` and ``near``, the ``dates`` of the sentence. ``wording`` is the
+    mention's normalised text and ``around`` that of its sentence, read on to the
+    end of the mention and of the dates.
+    """
+    arrays = [c for c in ("sentences", "sections", "dates") if c in annotated.columns]
+    keep = [c for c in annotated.columns if c not in ("mentions", "norm_text", "note_text", *arrays)]
+    norm = F.col("norm_text")
 
-    Cues are looked for in the mention's sentence, before the mention for
-    negation and history and on both sides for hypothesis and family, within a
-    scope that stops at a terminator such as "mais". A mention is also negated
-    by a denial in its own wording or within three words after it.
+    def row(m: Column, sentence: Column | None, near: Column | None) -> Column:
+        fields = [m["start"].alias("start"), m["end"].alias("end"), m["label"].alias("label"),
+                  slice_text(F.col("note_text"), m["start"], m["end"]).alias("lexical_variant")]
+        if sentence is not None:
+            ends = [sentence["end"], m["end"]]
+            if near is not None:
+                fields.append(near.alias("near"))
+                ends.append(F.coalesce(F.array_max(F.transform(near, lambda d: d["end"])), F.lit(0)))
+            fields += [sentence.alias("sentence"), slice_text(norm, m["start"], m["end"]).alias("wording"),
+                       slice_text(norm, sentence["start"], F.greatest(*ends)).alias("around")]
+        if "sections" in arrays:
+            fields.append(_last_before(F.col("sections"), m["start"])["section"].alias("ent_section"))
+        return F.struct(*fields)
+
+    def dated(m: Column, s: Column) -> Column:
+        if "dates" not in arrays:
+            return row(m, s, None)
+        near = F.filter("dates", lambda d: (d["start"] >= s["start"]) & (d["start"] < s["end"]))
+        return bind(near, lambda found: row(m, s, found))
+
+    if "sentences" not in arrays:
+        return explode_spans(annotated, keep, F.transform("mentions", lambda m: row(m, None, None)))
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("sentences"), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice("sentences", i, BLOCK))
+    found = bind(blocks, lambda bs: F.transform("mentions", lambda m: bind(_holding(bs, m["start"]), lambda s: dated(m, s))))
+    return explode_spans(annotated, keep, found)
+
+
+def _scope_texts(mentions: DataFrame) -> tuple[Column, Column]:
+    """The normalised text of the sentence before and after each mention, up to the next terminator."""
+    first = F.col("sentence.start")
+    before = slice_text(F.col("around"), F.lit(0), F.col("start") - first)
+    after = slice_text(F.col("around"), F.col("end") - first, F.col("sentence.end") - first)
+    return F.element_at(F.split(before, lexicon.TERMINATORS, -1), -1), F.element_at(F.split(after, lexicon.TERMINATORS, -1), 1)
+
+
+def with_qualifiers(mentions: DataFrame) -> DataFrame:
+    """Add ``negation``, ``history``, ``hypothesis`` and ``family`` (never NULL) to the rows of ``explode_mentions``.
+
+    Cues are looked for in the mention's sentence, within a scope that stops at a
+    terminator such as "mais": before the mention for negation and history, on both
+    sides for hypothesis and family. The scope of negation and hypothesis is the
+    mention's own clause and ends at a comma, unless "ou" or "ni" next to the mention
+    makes the commas those of a list. A mention is also negated by a denial in its own
+    wording, within three words after it, or by the verb of its clause.
     """
-    pre, post = _scope_texts(F.col("norm_text"), F.col("_sentence"), F.col("start"), F.col("end"))
+    whole_pre, whole_post = _scope_texts(mentions)
+    scoped = mentions.withColumns({"pre": whole_pre, "post": whole_post})
+    pre, post = F.col("pre"), F.col("post")
+    clause = F.element_at(F.split(pre, lexicon.COMMA, -1), -1)
+    listed = clause.rlike(lexicon.LIST_BEFORE) | post.rlike(lexicon.LIST_AFTER)
+    scoped = scoped.withColumns({"near_pre": F.when(listed, pre).otherwise(clause), "near_post": F.element_at(F.split(post, lexicon.COMMA, -1), 1)})
 
-    def cue(scope: Column, pattern: str) -> Column:
-        return F.coalesce(scope.rlike(pattern), F.lit(False))
+    def cue(scope: str, pattern: str) -> Column:
+        return F.coalesce(F.col(scope).rlike(pattern), F.lit(False))
 
-    wording = slice_text(F.col("norm_text"), F.col("start"), F.col("end"))
     section_history = F.lit(False)
-    if "ent_section" in ctx.columns:
+    if "ent_section" in mentions.columns:
         section_history = F.coalesce(F.col("ent_section").isin(list(lexicon.HISTORY_SECTIONS)), F.lit(False))
-    return ctx.withColumns(
+    return scoped.withColumns(
         {
-            "negation": cue(pre, lexicon.NEGATION_CUES) | cue(wording, lexicon.INNER_NEGATION_CUES) | cue(post, lexicon.DENIAL_CUES),
-            "history": cue(pre, lexicon.HISTORY_CUES) | section_history,
-            "hypothesis": cue(pre, lexicon.HYPOTHESIS_CUES) | cue(post, lexicon.HYPOTHESIS_CUES),
-            "family": cue(pre, lexicon.FAMILY_CUES) | cue(post, lexicon.FAMILY_CUES),
+            "negation": cue("near_pre", lexicon.NEGATION_CUES) | cue("wording", lexicon.INNER_NEGATION_CUES)
+            | cue("post", lexicon.DENIAL_CUES) | cue("near_post", lexicon.DENYING_VERBS),
+            "history": cue("pre", lexicon.HISTORY_CUES) | section_history,
+            "hypothesis": cue("near_pre", lexicon.HYPOTHESIS_CUES) | cue("near_post", lexicon.HYPOTHESIS_CUES),
+            "family": cue("pre", lexicon.FAMILY_CUES) | cue("post", lexicon.FAMILY_CUES),
         }
-    )
+    ).drop("pre", "post", "near_pre", "near_post")
 
 
-def with_candidate_dates(ctx: DataFrame) -> DataFrame:
+def with_candidate_dates(mentions: DataFrame) -> DataFrame:
     """Add ``candidates``: the dates starting in the mention's sentence, with token distance.
 
     Token positions are counted from the sentence start, since the mention and
     its candidates all begin inside that sentence.
     """
-    norm = F.col("norm_text")
-    start, end = F.col("start"), F.col("end")
-
-    def link(sent: Column) -> Column:
-        s0 = sent["start"]
-
-        def tok(off: Column) -> Column:
-            return count_tokens(norm.substr(s0 + 1, off - s0))
-
-        m_first, m_after = tok(start), tok(end)
-        inside = F.filter("dates", lambda d: (d["start"] >= s0) & (d["start"] < sent["end"]))
+    def tok(off: Column) -> Column:
+        return count_tokens(slice_text(F.col("around"), F.lit(0), off - F.col("sentence.start")))
 
+    def link(place: Column) -> Column:
         def measure(d: Column) -> Column:
-            distance = F.least(F.abs(tok(d["start"]) - m_after), F.abs(m_first - tok(d["end"])))
+            distance = F.least(F.abs(tok(d["start"]) - place["after"]), F.abs(place["first"] - tok(d["end"])))
             return F.struct(
                 distance.cast("int").alias("distance"),
                 d["start"].alias("date_start"),
@@ -383,14 +443,11 @@ def with_candidate_dates(ctx: DataFrame) -> DataFrame:
                 d["status"].alias("status"),
             )
 
-        return F.transform(inside, measure)
+        return F.transform("near", measure)
 
-    return ctx.withColumn(
-        "candidates",
-        F.coalesce(bind(F.col("_sentence"), link), F.array().cast(
-            "array<struct<distance:int,date_start:int,date_end:int,value:date,status:string>>"
-        )),
-    )
+    place = F.struct(tok(F.col("start")).alias("first"), tok(F.col("end")).alias("after"))
+    none = F.array().cast("array<struct<distance:int,date_start:int,date_end:int,value:date,status:string>>")
+    return mentions.withColumn("candidates", F.when(F.size("near") > 0, bind(place, link)).otherwise(none))
 
 
 def with_nearest_date(ctx: DataFrame) -> DataFrame:

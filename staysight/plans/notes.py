@@ -89,26 +89,21 @@ def _texted(notes: DataFrame) -> DataFrame:
 # Building blocks over DataFrames -------------------------------------------------
 
 
-def mention_rows(notes: DataFrame, patterns: dict[str, str], overlap: str = "resolve") -> DataFrame:
-    """Mentions of every note, one row each, with the note's columns and context arrays."""
-    annotated = ann.annotate_notes(_texted(notes), patterns, overlap)
+def mention_rows(notes: DataFrame, patterns: dict[str, str], overlap: str = "resolve", dates: bool = True) -> DataFrame:
+    """Mentions of every note, one row each, with the note's columns and their context."""
+    annotated = ann.annotate_notes(_texted(notes), patterns, overlap, dates=dates)
     return ann.explode_mentions(annotated)
 
 
 def concept_matches(notes: DataFrame, patterns: dict[str, str], overlap: str = "resolve") -> DataFrame:
     """note_id, start, end, label, lexical_variant of each mention, duplicates removed."""
     annotated = ann.with_mentions(_texted(notes).select("note_id", "note_text"), patterns, overlap)
-    rows = ann.explode_mentions(annotated)
-    out = rows.select(
-        "note_id", "start", "end", "label",
-        slice_text(F.col("note_text"), F.col("start"), F.col("end")).alias("lexical_variant"),
-    )
-    return out.dropDuplicates(MENTION_KEY)
+    return ann.explode_mentions(annotated).dropDuplicates(MENTION_KEY)
 
 
 def qualified_mentions(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """The qualified mention table: note metadata, span, wording, sentence, four qualifiers."""
-    ctx = ann.with_qualifiers(ann.mention_context(mention_rows(notes, patterns)))
+    ctx = ann.with_qualifiers(mention_rows(notes, patterns, dates=False))
     out = ctx.select(
         "person_id",
         "visit_occurrence_id",
@@ -121,7 +116,7 @@ def qualified_mentions(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
         "end",
         "label",
         "lexical_variant",
-        F.col("_sentence.text").alias("sentence"),
+        F.col("sentence.text").alias("sentence"),
         "negation",
         "history",
         "hypothesis",
@@ -132,8 +127,7 @@ def qualified_mentions(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 def screening_mentions(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """The screening mention table: mention, nearest date, section, qualifiers, note and stay attributes."""
-    ctx = ann.mention_context(mention_rows(notes, patterns))
-    ctx = ann.with_nearest_date(ann.with_candidate_dates(ann.with_qualifiers(ctx)))
+    ctx = ann.with_nearest_date(ann.with_candidate_dates(ann.with_qualifiers(mention_rows(notes, patterns))))
     out = ctx.select(
         "note_id",
         "person_id",
@@ -171,16 +165,14 @@ def own_mentions(
     """
     patterns = {label: FLAGS + pattern for label, pattern in concepts.items()}
     annotated = ann.annotate_notes(_texted(bind_notes(spark, notes)), patterns, sections=sections, dates=False)
-    found = ann.mention_context(ann.explode_mentions(annotated))
-    return found.select(
+    return ann.explode_mentions(annotated).select(
         "note_id", "person_id", "visit_occurrence_id", "start", "end", "label", "lexical_variant", "ent_section"
     ).dropDuplicates(MENTION_KEY)
 
 
 def mention_dates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Mentions with their candidate dates, before the nearest one is chosen."""
-    ctx = ann.with_candidate_dates(ann.mention_context(mention_rows(notes, patterns)))
-    return ctx
+    return ann.with_candidate_dates(mention_rows(notes, patterns))
 
 
 def candidate_date_pairs(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:

@@ -3,10 +3,12 @@
 The rule: a mention's scope is its sentence; the text before the mention,
 cut after the last terminator, is searched for negation, history, hypothesis
 and family cues; the text after it, cut at the first terminator, for
-hypothesis and family cues. A cue or terminator is a whole word or word
+hypothesis and family cues. For negation and hypothesis these texts are also
+cut at commas, unless "ou" or "ni" before the mention in its clause, or within
+three words after it, makes a list. A cue or terminator is a whole word or word
 sequence (no letter directly before or after it inside the scope). A mention
-under an "antecedents" header is history as well. Its own second word or one
-of the three words after it may also deny the mention.
+under an "antecedents" header is history as well. Its own second word, one of
+the three words after it or the verb of its clause may also deny the mention.
 """
 
 from __future__ import annotations
@@ -62,6 +64,21 @@ def _terminators(scope: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _clause(pre: str, post: str) -> tuple[str, str]:
+    """The scopes of negation and hypothesis."""
+    commas = [m.start() for m in re.finditer(r",(?!\d)", pre)]
+    own = pre[commas[-1] + 1 :] if commas else pre
+    words = re.split(r"[\W\d_]+", re.split(",", post)[0])[1:4] if re.match(r"[\W\d_]", post) else []
+    listed = _has_word(own, ("ou", "ni")) or {"ou", "ni"} & set(words)
+    return pre if listed else own, re.split(r",(?!\d)", post)[0]
+
+
+def _verb_denies(clause: str) -> bool:
+    found = re.search(r"(?<![^\W\d_])n(?:e\s+|')[^\W\d_]+\s+(?:pas|plus|jamais)\s+(?:pu\s+)?(?:etre\s+|ete\s+)?(.*)", clause, re.S)
+    ends = ("", "e", "s", "es")
+    return bool(found) and any(re.match(verb + end + r"(?![^\W\d_])", found[1]) for verb in lexicon.DENIED_VERBS for end in ends)
+
+
 def _denied(pre: str, wording: str, post: str) -> bool:
     pre, wording = (re.sub(r"non\s+hodgkin", "nonhodgkin", x) for x in (pre, wording))
     words = re.findall(r"[^\W\d_]+", wording)
@@ -92,6 +109,7 @@ def python_qualified(text: str, patterns: dict[str, str]) -> set[tuple]:
         after = norm[end:b] if end <= b else ""
         cuts = _terminators(after)
         post = after[: cuts[0][0]] if cuts else after
+        near_pre, near_post = _clause(pre, post)
         out.add(
             (
                 start,
@@ -99,9 +117,9 @@ def python_qualified(text: str, patterns: dict[str, str]) -> set[tuple]:
                 label,
                 variant,
                 sentence_text,
-                _denied(pre, norm[start:end], post),
+                _denied(near_pre, norm[start:end], post) or _verb_denies(near_post),
                 _has_word(pre, lexicon.HISTORY_WORDS) or in_history_section,
-                _has_word(pre, lexicon.HYPOTHESIS_WORDS) or _has_word(post, lexicon.HYPOTHESIS_WORDS),
+                _has_word(near_pre, lexicon.HYPOTHESIS_WORDS) or _has_word(near_post, lexicon.HYPOTHESIS_WORDS),
                 _has_word(pre, lexicon.FAMILY_WORDS) or _has_word(post, lexicon.FAMILY_WORDS),
             )
         )
@@ -140,19 +158,37 @@ def test_qualifiers_follow_the_rule(spark, data_root, drug_rows, folder):
         assert got.get(note_id, set()) == python_qualified(text, want_patterns), note_id
 
 
-def test_denials_around_a_mention(spark, drug_rows):
-    notes = {
-        1: ("Lymphome exclu.", True),
-        2: ("Bridge refusé par le patient.", True),
-        3: ("Injection non réalisée de CAR-T cells.", True),
-        4: ("Lymphome non hodgkinien, bridge en cours.", False),
-        5: ("Injection de CAR-T cells sans incident.", False),
-    }  # made up for this test
-    rows = [(i, text, dt.date(2021, 3, 1)) for i, (text, _) in notes.items()]
+# Made-up sentences with the mentions that they deny and those that they affirm.
+DENIALS = [
+    ("Lymphome exclu.", "cancer", ""),
+    ("Bridge refusé par le patient.", "bridge", ""),
+    ("Injection non réalisée de CAR-T cells.", "injection", ""),
+    ("Lymphome non hodgkinien, bridge en cours.", "", "cancer bridge"),
+    ("Injection de CAR-T cells sans incident.", "", "injection"),
+    ("Sans complication, injection de CAR-T cells le 12/03/2021.", "", "injection"),
+    ("Pas de fièvre, injection de CAR-T cells faite.", "", "injection"),
+    ("Le lymphome n'est pas retrouvé.", "cancer", ""),
+    ("L'aphérèse n'a pas pu être réalisée, le lymphome progresse.", "apherese", "cancer"),
+    ("Le bridge n'a pas posé de problème.", "", "bridge"),
+    ("Pas de lymphome, de bridge ni d'aphérèse.", "cancer bridge apherese", ""),
+    ("Pas de toux, ni lymphome, aphérèse le 3 mars.", "cancer", "apherese"),
+    ("Aucun bridge, lymphome stable à 3,5 cm.", "bridge", "cancer"),
+]
+
+
+def test_denials_end_with_their_clause(spark, drug_rows):
+    rows = [(i, text, dt.date(2021, 3, 1)) for i, (text, _, _) in enumerate(DENIALS)]
     table = bind_notes(spark, pd.DataFrame(rows, columns=["note_id", "note_text", "note_date"]))
-    found = plans.qualified_mentions(table, concepts.patterns_from_drugs(drug_rows)).collect()
-    assert {r.note_id for r in found} == set(notes)
-    assert all(r.negation == notes[r.note_id][1] for r in found)
+    found = {(r.note_id, r.label): r.negation for r in plans.qualified_mentions(table, concepts.patterns_from_drugs(drug_rows)).collect()}
+    want = {(i, x): denied for i, (_, *sides) in enumerate(DENIALS) for denied, side in zip((True, False), sides) for x in side.split()}
+    assert found == want
+
+
+def test_hypotheses_end_with_their_clause(spark, drug_rows):
+    notes = ["Possible bridge, aphérèse faite.", "Aphérèse faite, bridge à discuter."]  # made up for this test
+    table = bind_notes(spark, pd.DataFrame([(i, t, dt.date(2021, 3, 1)) for i, t in enumerate(notes)], columns=["note_id", "note_text", "note_date"]))
+    rows = plans.qualified_mentions(table, concepts.patterns_from_drugs(drug_rows)).collect()
+    assert len(rows) == 4 and all(r.hypothesis == (r.label == "bridge") for r in rows)
 
 
 def test_built_cues_are_seen(spark, data_root, drug_rows):
