@@ -26,15 +26,16 @@ def features(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all features of a block of texts, and the document of each.
 
     Features are the white-space words and the byte 3-grams and 4-grams that lie in one word, where the spaces around
-    a word count as part of it.
+    a word count as part of it. A text begins and ends like a line, whatever texts lie next to it.
     """
     shift = _U(64 - bits)
     starts, ends, first = word_spans(texts, ~_SPACE)
     found = [SpanHashes(texts.data)(starts, ends) >> shift]
     owners = [np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))]
-    space = _SPACE[texts.data]
-    data = np.where(space, np.uint8(32), texts.data).astype(np.uint32)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), texts.lengths + 1)
+    data = np.append(np.uint8(32), texts.data)
+    space = _SPACE[data]
+    data = np.where(space, np.uint8(32), data).astype(np.uint32)
+    owner = np.append(np.int32(0), np.repeat(np.arange(len(texts), dtype=np.int32), texts.lengths + 1))
     grams = data
     for n in (2, 3, 4):
         grams = grams[:-1] | data[n - 1 :] << np.uint32(8 * n - 8)

@@ -11,6 +11,7 @@ out once; the slot of any block follows from it by arithmetic, so the documents
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def proportional_weights(docs: DataFrame, power: float = 1.0, source: str = "sou
     return {r[0]: float(r[1]) ** power for r in sizes.collect()}
 
 
+def slots_for(weights: dict[str | None, float], least: int) -> int:
+    """Slots of a period in which even the rarest source has ten, so that rounding moves no share by more than a twentieth."""
+    return max([least, *(math.ceil(10 * sum(weights.values()) / w) for w in weights.values() if w > 0)])
+
+
 def mix(
     docs: DataFrame, weights: dict[str | None, float], block_bytes: int = 1 << 20, period: int = 1000,
     seed: int = 0, repeat: bool = False, buckets: int | None = None,
@@ -64,30 +70,31 @@ def mix(
     documents of other sources get no place. A source's documents come in an order shuffled by ``seed``, in blocks of
     ``block_bytes`` of text; a document belongs to the block in which it begins. Without ``repeat`` every document
     comes once, and a source that has run out leaves its slots to the others, whose proportions stay. With ``repeat``
-    each source starts again (``mix_epoch`` counts) until all have been used up, so the weights hold to the end.
+    each source starts again (``mix_epoch`` counts) until all have been used up, so the weights hold to the end. A new
+    pass goes on inside the block in which the last one ended, so blocks are full also where a source is smaller than one.
 
     Running sizes are summed in ``buckets`` independent parts per source (eight for each shuffle partition by
     default), so a source with most of the rows doesn't meet in one task. Rows that repeat a ``doc_id`` share one
-    place, NULL texts have no size, and an empty table gives an empty result.
+    place, each text counts with a line end behind it, also a NULL one, and an empty table gives an empty result. The
+    schedule is worked out on Spark's driver, with ten slots for the rarest source and more for the others.
     """
     spark = docs.sparkSession
     buckets = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = shares(weights, max(period, 10 * len(weights))) if weights else {}
+    parts = shares(weights, slots_for(weights, period)) if weights else {}
     slots = sum(parts.values())
-    turns = spark.createDataFrame(
-        [(s, j, slot, parts[s]) for slot, (s, j) in enumerate(schedule(parts))],
-        "name string, turn long, slot long, share long")
+    plan = [(s, j, slot, parts[s]) for slot, (s, j) in enumerate(schedule(parts))]
+    turns = spark.createDataFrame(plan, "name string, turn long, slot long, share long")
     order = F.xxhash64("doc_id", F.lit(seed))
     rows = docs.groupBy("doc_id").agg(
-        F.min("source").alias("source"), F.max(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).alias("size"))
+        F.min("source").alias("source"), F.max(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"))
     rows = rows.select("*", order.alias("order"), F.pmod(order, F.lit(buckets)).alias("bucket"))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
     whole = Window.partitionBy("source")
     before = F.sum("size").over(whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     sums = sums.select(
         F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(before, F.lit(0)).alias("before"),
-        (F.floor(F.sum("size").over(whole) / block_bytes) + 1).alias("blocks"))
-    shared = turns.select("name", "share").distinct()
+        F.sum("size").over(whole).alias("total"))
+    shared = spark.createDataFrame(list(parts.items()), "name string, share long")
     sums = sums.join(shared, F.col("s").eqNullSafe(F.col("name"))).drop("name")
     inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
@@ -95,11 +102,12 @@ def mix(
     rows = rows.withColumn("mix_offset", F.col("before") + F.col("inside"))
     end, epochs = F.lit(None).cast("long"), F.lit(1)
     if repeat and parts:
-        rounds = sums.agg(F.max(F.ceil(F.col("blocks") * slots / F.col("share")))).first()[0] or 0
-        end = F.lit(rounds)
-        epochs = F.ceil(F.ceil(F.lit(rounds) * F.col("share") / slots) / F.col("blocks"))
+        blocks = F.ceil(F.col("total") / block_bytes)
+        last = sums.agg(F.max(F.ceil(blocks * slots / F.col("share")))).first()[0] or 0
+        end = F.lit(last)
+        epochs = F.ceil((F.ceil(end * F.col("share") / slots) + 1) * block_bytes / F.col("total"))
     rows = rows.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), epochs.cast("long") - 1)))
-    block = F.col("mix_epoch") * F.col("blocks") + F.floor(F.col("mix_offset") / block_bytes)
+    block = F.floor((F.col("mix_epoch") * F.col("total") + F.col("mix_offset")) / block_bytes)
     rows = rows.withColumns({"round": F.floor(block / F.col("share")), "at": block % F.col("share")})
     rows = rows.join(turns.select("name", "turn", "slot"), F.col("source").eqNullSafe(F.col("name")) & (F.col("at") == F.col("turn")))
     rows = rows.withColumn("mix_slot", F.col("round") * slots + F.col("slot"))

@@ -28,3 +28,23 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.keep_distinct(spark, docs, "")
     assert kept.columns == docs.columns
     assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (3, d), (3, c + " " + b), (4, None)])
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["score", "items", "mix_slot", "mix_offset", "key", "own", "n_words", "fingerprint"]
+    texts = [prose(i, 60 + i) for i in range(6)] + [None, ""]
+    docs = spark.createDataFrame([(i, t, "s", *range(8)) for i, t in enumerate(texts)],
+                                 ["doc_id", "text", "source", *names]).repartition(2)
+    spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("b", prose(2, 62)[:200])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, str(tmp_path)).collect()
+        assert all(tuple(r) == (r.doc_id, texts[r.doc_id], "s", *range(8)) for r in rows), name
+        if name == "benchmark decontamination":
+            assert {r.doc_id for r in rows} == {0, 1, 3, 4, 5, 6, 7}
+
+
+def test_without_labels_all_documents_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 2
