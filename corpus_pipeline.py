@@ -13,10 +13,24 @@ from pyspark.sql import functions as F
 from staysight.llm import classifier, decontamination, jobs, mixing, simhash, tokens
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``own``, which keeps all columns but the text out of the operators' way."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("own"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labels of the documents at hand."""
+    """Documents that the quality classifier accepts; it learns from the labels of the documents at hand.
+
+    Without any label there is nothing to judge by, and all documents stay.
+    """
     model = classifier.fit(docs, jobs.read(spark, sf_dir, "labels"))
-    return classifier.score(docs, model).where(F.col("score") >= jobs.GOOD_SCORE).select(*docs.columns)
+    if not model.values.any():
+        return docs
+    return unpacked(classifier.score(packed(docs), model).where(F.col("score") >= jobs.GOOD_SCORE), docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,16 +39,16 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     An id may be missing or stand for several texts, so documents are told apart by id and text.
     """
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=4, radius=4)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.dropDuplicates(["_key"]).join(copies, "_key", "left_anti").select(*docs.columns)
+    keyed = packed(docs).withColumn("key", key)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle=4, radius=4)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key"))
+    return unpacked(keyed.dropDuplicates(["key"]).join(copies, "key", "left_anti"), docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words or more from a benchmark item."""
-    found = decontamination.benchmark_overlap(docs, jobs.read(spark, sf_dir, "benchmark"))
-    return found.where(F.size("items") == 0).select(*docs.columns)
+    found = decontamination.benchmark_overlap(packed(docs), jobs.read(spark, sf_dir, "benchmark"))
+    return unpacked(found.where(F.size("items") == 0), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +56,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     For that, documents of small sources come again until every source has been used up.
     """
-    places = mixing.mix(docs, mixing.proportional_weights(docs, 0.7), repeat=True).select("doc_id", "mix_slot", "mix_offset")
-    placed = docs.join(places.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return placed.orderBy("mix_slot", "mix_offset", "doc_id").select(*docs.columns)
+    places = mixing.mix(docs, mixing.proportional_weights(docs, 0.7), repeat=True)
+    places = places.select(F.col("doc_id").alias("id"), "mix_epoch", "mix_slot", "mix_offset")
+    placed = packed(docs).join(places, F.col("doc_id").eqNullSafe(F.col("id")))
+    return unpacked(placed.orderBy("mix_slot", "mix_epoch", "mix_offset", "doc_id"), docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
