@@ -89,19 +89,21 @@ def per_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def _blocks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def _blocks(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
     sizes = np.fromiter((len(x) if x else 0 for x in batch.column(text).cast(pa.binary()).to_pylist()), np.int64, batch.num_rows)
-    block = np.cumsum(sizes) // BLOCK_BYTES
+    block = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Arrow batches cut into blocks of bounded text size, each with its joined bytes; a NULL text counts as empty."""
     for batch in batches:
-        for part in _blocks(batch, text):
+        for part in _blocks(batch, text, size):
             yield part, Texts.of([x or b"" for x in part.column(text).cast(pa.binary()).to_pylist()])
 
 
@@ -111,6 +113,7 @@ def map_texts(
     fields: list[T.StructField],
     text: str = "text",
     keep: Sequence[str] | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``df`` with the columns ``fields`` added, computed from the column ``text``.
 
@@ -128,7 +131,7 @@ def map_texts(
 
         compute = make()
         kinds = [to_arrow_type(f.dataType) for f in fields]
-        for part, texts in text_blocks(batches, text):
+        for part, texts in text_blocks(batches, text, block_bytes):
             new = [pa.array(v, kind) for v, kind in zip(compute(texts), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + new, names=schema.names)
 

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from staysight.llm.blocks import SpanHashes, Texts, map_texts, mix64, word_spans
 
+#: Texts are scored in blocks of this size; a task needs some 80 bytes for each byte of a block.
+SCORED_BYTES = 1 << 19
+
 _U = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -114,4 +117,4 @@ def score(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     make = lambda: lambda texts: (shared.value.scores(texts),)
-    return map_texts(docs, make, [T.StructField("score", T.DoubleType())], keep=keep)
+    return map_texts(docs, make, [T.StructField("score", T.DoubleType())], keep=keep, block_bytes=SCORED_BYTES)
