@@ -114,17 +114,17 @@ def stay_features(screening: DataFrame, leave_out_denied: bool = False) -> DataF
     return grouped.select("visit_occurrence_id", *FEATURES)
 
 
-def infusion_evidence(screening: DataFrame, procedures: DataFrame, code: str = INFUSION_CODE) -> DataFrame:
-    """What the notes say of an injection and what the procedure codes say, for each patient with either.
+def affirmed() -> Column:
+    """Whether a screening mention is neither denied, nor uncertain or planned, nor about a relative."""
+    return ~(F.col("negation") | F.col("hypothesis") | F.col("family"))
 
-    A mention is affirmed when it is neither denied, nor uncertain or planned,
-    nor about a relative.
-    """
-    affirmed = ~(F.col("negation") | F.col("hypothesis") | F.col("family"))
+
+def infusion_evidence(screening: DataFrame, procedures: DataFrame, code: str = INFUSION_CODE) -> DataFrame:
+    """What the notes say of an injection and what the procedure codes say, for each patient with either."""
     told = screening.where("label = 'injection'").groupBy("person_id").agg(
         F.count("*").alias("n_mentions"),
-        F.count_if(affirmed).alias("n_affirmed"),
-        F.min(F.when(affirmed, F.col("ent_date"))).alias("text_date"),
+        F.count_if(affirmed()).alias("n_affirmed"),
+        F.min(F.when(affirmed(), F.col("ent_date"))).alias("text_date"),
     )
     coded = procedures.where(F.col("procedure_source_value") == code).groupBy("person_id").agg(
         F.lit(True).alias("coded"), F.min(F.to_date("procedure_datetime")).alias("coded_date")

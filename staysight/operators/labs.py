@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staysight.operators.models import INFUSION_CODE, coded_procedures
+from staysight.operators.records import cutoff_literal
 from staysight.sources import materialize
 
 LAB = "measurement_source_value"
@@ -46,6 +47,26 @@ def infusion_lab_profiles(measurements: DataFrame, procedures: DataFrame, code:
     )
 
 
+def lab_course(measurements: DataFrame, procedures: DataFrame, cutoff: str, code: str = INFUSION_CODE) -> DataFrame:
+    """Quartiles over patients of each lab's value, by calendar days from the patient's first infusion.
+
+    A patient has one value per lab and day, the mean of their results, so each
+    patient weighs the same. Repeated measurement rows count once; results
+    without a finite value or a time up to ``cutoff`` are left out. Days before the
+    infusion are negative.
+    """
+    infusions = procedures.where(F.col("procedure_source_value") == code).groupBy("person_id").agg(
+        F.min(F.to_date("procedure_datetime")).alias("infused")).where("infused IS NOT NULL")
+    value, time = F.col("value_as_number"), F.col("measurement_datetime")
+    usable = (time <= cutoff_literal(cutoff)) & ~F.isnan(value) & (F.abs(value) != float("inf"))
+    results = measurements.where(usable).join(infusions, "person_id").dropDuplicates(["measurement_id"])
+    daily = results.groupBy("person_id", F.col(LAB).alias("lab"), F.date_diff(F.to_date(time), "infused").alias("day")).agg(
+        F.avg(value).alias("value"))
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return daily.groupBy("lab", "day").agg(F.count("*").alias("n_patients"), quartiles.alias("q")).select(
+        "lab", "day", "n_patients", F.col("q")[0].alias("q1_value"), F.col("q")[1].alias("median_value"), F.col("q")[2].alias("q3_value"))
+
+
 def standard_scores(profiles: DataFrame) -> DataFrame:
     """Each stay's median per lab in standard deviations from that lab's mean; 0 where all stays agree."""
     scale = profiles.groupBy("lab").agg(F.avg("median_value").alias("mean"), F.stddev_pop("median_value").alias("deviation"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from staysight import lexicon
 from staysight.functions.text import FLAGS, slice_text
-from staysight.operators import concepts, features, notes as ann, tokens
+from staysight.operators import concepts, courses, features, notes as ann, tokens
 from staysight.sources import bind_notes, output_path, read_table, spread, write_table
 
 MENTION_KEY = ["note_id", "start", "end", "label"]
@@ -341,6 +341,14 @@ def patient_infusion_evidence(spark: SparkSession, root: str) -> DataFrame:
     return features.infusion_evidence(_screening(spark, root), read_table(spark, root, "procedure_occurrence"))
 
 
+def treatment_courses(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each CAR-T patient's course from apheresis to infusion, stored beside a summary per hospital site."""
+    tables = (read_table(spark, root, t) for t in ("procedure_occurrence", "visit_occurrence", "person"))
+    found = write_table(courses.treatment_courses(_screening(spark, root), *tables), output_path(spark, "treatment_courses", out_dir))
+    write_table(courses.describe_courses(found), output_path(spark, "treatment_courses_by_site", out_dir))
+    return found
+
+
 def notes_with_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Whole distinct note rows that have at least one concept mention."""
     notes = _notes(spark, root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staysight.operators import labs, models
+from staysight.operators.records import STUDY_END
 from staysight.plans.notes import stay_feature_frame
 from staysight.sources import materialize, output_path, read_table, write_table
 
@@ -67,6 +68,11 @@ def infusion_lab_profiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lab_course_after_infusion(spark: SparkSession, root: str, cutoff: str = STUDY_END) -> DataFrame:
+    """Quartiles over patients of each lab value, day by day around the first CAR-T infusion."""
+    return labs.lab_course(read_table(spark, root, "measurement"), read_table(spark, root, "procedure_occurrence"), cutoff)
+
+
 def phenotype_infusion_stays(
     spark: SparkSession, root: str, k: int = 4, seed: int = 7, out_dir: str | None = None
 ) -> DataFrame:

@@ -19,7 +19,14 @@ CURRENT = "_current"
 
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Where output table ``name`` is written: ``out_dir`` or the warehouse folder."""
+    """Where output table ``name`` is written: ``out_dir`` or the warehouse folder.
+
+    On a cluster the warehouse folder must have been named: the one that Spark
+    falls back to lies on each machine's own disk.
+    """
+    context = spark.sparkContext
+    if not out_dir and not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError("name a folder that all machines share: pass an output folder or set spark.sql.warehouse.dir")
     base = out_dir or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}"
 

@@ -15,7 +15,7 @@ from staysight import lexicon
 from staysight.operators import claims as claim_ops
 from staysight.operators import features, labs, survival
 from staysight.plans import corpus, notes, screening
-from staysight.sources import read_table
+from staysight.sources import bind_notes, read_table
 
 THERAPY_PATTERNS = lexicon.concept_patterns(None)
 
@@ -154,3 +154,36 @@ def test_reports_tell_received_therapy_on_held_out_patients(spark, data_root):
     accuracy = (judged.received == truth).mean()
     print(f"accuracy {accuracy:.3f}, majority {max(truth.mean(), 1 - truth.mean()):.3f}, {len(truth)} stays")
     assert accuracy > max(truth.mean(), 1 - truth.mean())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_treatment_courses(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    found = {r.person_id: tuple(r)[1:] for r in notes.treatment_courses(spark, root).collect()}
+    procedures, visits, persons = (read_table(spark, root, t).collect() for t in ("procedure_occurrence", "visit_occurrence", "person"))
+    told = notes.extract_screening_mentions(spark, root).collect()
+    site, stay = {r.person_id: r.lib_hop for r in persons}, {r.visit_occurrence_id: r for r in visits}
+    coded = {}
+    for r in procedures:
+        if r.procedure_source_value == "ZCRT001" and r.procedure_datetime is not None:
+            coded.setdefault(r.person_id, []).append((r.procedure_datetime, r.procedure_occurrence_id, r.visit_occurrence_id))
+    assert set(found) == set(coded)
+    for person, rows in coded.items():
+        time, _, visit = min(rows, key=lambda x: x[:2])
+        sure = [m for m in told if m.person_id == person and not (m.negation or m.hypothesis or m.family)]
+        last = lambda label: max((m.ent_date for m in sure if m.label == label and m.ent_date and m.ent_date <= time.date()), default=None)
+        v = stay.get(visit)
+        days = (v.visit_end_datetime.date() - v.visit_start_datetime.date()).days if v and v.visit_end_datetime else None
+        drawn = last("apherese")
+        assert found[person] == (
+            site.get(person), time.date(), visit, days, drawn, last("lymphodepletion"), (time.date() - drawn).days if drawn else None,
+            any(m.label == "bridge" for m in sure))
+
+
+def test_courses_of_single_sentences(spark):
+    said = {1: "Sans complication, aphérèse le 12/03/2021.", 2: "Bridge par radiothérapie.", 3: "Pas d'aphérèse le 12/03/2021.",
+            4: "Possible bridge par radiothérapie."}  # made up for this test
+    table = bind_notes(spark, pd.DataFrame([(i, i, t, dt.date(2021, 4, 1)) for i, t in said.items()],
+                                           columns=["note_id", "person_id", "note_text", "note_date"]))
+    rows = notes.screening_mentions(table, THERAPY_PATTERNS).where(features.affirmed()).collect()
+    assert {(r.person_id, r.label, r.ent_date) for r in rows} == {(1, "apherese", dt.date(2021, 3, 12)), (2, "bridge", None)}
