@@ -5,6 +5,8 @@ delivered twice, in one batch or in two, is annotated once), then each
 micro-batch runs the same extraction as the batch job and appends its
 mentions under ``batch=<id>``. A batch replayed after a restart overwrites
 only its own folder, so rows already written are never rewritten or repeated.
+The ids of all notes seen so far are kept in RocksDB on the executors' disks, so
+memory doesn't grow with them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from staysight.plans.notes import QUALIFIED_SCHEMA, qualified_mentions
 
 BATCH_PREFIX = "batch="
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_mention_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -52,4 +56,10 @@ def mention_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    conf = notes.sparkSession.conf
+    others = conf.get(STATE_PROVIDER)
+    conf.set(STATE_PROVIDER, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_PROVIDER, others)

@@ -43,6 +43,26 @@ def test_latest_measurement_upsert_survives_restarts(spark, data_root, scratch):
     assert _same(read_latest_table(spark, f"{base}/table"), want)
 
 
+def test_a_batch_rewrites_only_its_patients_parts(spark, scratch):
+    base = tempfile.mkdtemp(prefix="parts-", dir=scratch)
+    source = os.path.join(base, "incoming")
+    os.makedirs(source)
+    days = ["2020-01-01", "2020-01-03", "2020-01-02", "2020-01-05", "2020-01-04"]
+    for i, day in enumerate(days):  # every patient at first, later only patient 1
+        rows = spark.range(0 if i == 0 else 1, 300 if i == 0 else 2).select(
+            F.col("id").alias("person_id"), (F.col("id") + 1000 * i).alias("measurement_id"),
+            F.lit(day).cast("timestamp_ntz").alias("measurement_datetime"))
+        _drop(rows, source, f"part-{i}.parquet")
+        os.utime(os.path.join(source, f"part-{i}.parquet"), (1_600_000_000 + i, 1_600_000_000 + i))
+    schema = "person_id long, measurement_id long, measurement_datetime timestamp_ntz"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    latest_measurement_stream(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    stored = {v: [x for x in os.listdir(f"{base}/table/{v}") if x.startswith("bucket=")] for v in sorted(os.listdir(f"{base}/table"))}
+    assert [len(x) for x in stored.values()][1:] == [0, 0, 1, 1] and len(stored["v=000000000000"]) > 30
+    found = {r.person_id: (str(r.last_measurement_datetime)[:10], r.measurement_id) for r in read_latest_table(spark, f"{base}/table").collect()}
+    assert found == {i: ("2020-01-01", i) for i in range(300)} | {1: ("2020-01-05", 3001)}
+
+
 def test_mention_stream_equals_batch_extraction(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     notes = read_table(spark, root, "note")
