@@ -208,17 +208,35 @@ def _token_run(near: Column, whole: Column) -> Column:
     return F.when(_run_length(near) < WIDEN_WINDOW, _run_length(near)).otherwise(_run_length(whole))
 
 
-def widen_start(norm: Column, start: Column) -> Column:
-    """Move ``start`` left to the first character of the token it falls in."""
-    from_pos = F.greatest(start + 2 - WIDEN_WINDOW, F.lit(1))
-    near = F.reverse(norm.substr(from_pos, F.least(start + 1, F.lit(WIDEN_WINDOW))))
+# Counting to an offset takes time in proportion to it, so windows are read from pieces of this length.
+PIECE = 4096
+
+
+def text_pieces(norm: Column) -> Column:
+    """``norm`` in pieces of ``PIECE`` characters, each with a window's length of its neighbours on either side."""
+    return F.transform(
+        F.sequence(F.lit(0), F.length(norm), F.lit(PIECE)),
+        lambda i: norm.substr(F.greatest(i - WIDEN_WINDOW, F.lit(0)) + 1, F.lit(PIECE + 2 * WIDEN_WINDOW)),
+    )
+
+
+def _window(pieces: Column, at: Column, first: Column, length: Column) -> Column:
+    """``length`` characters from ``first`` on, which lie less than a window's length from ``at``."""
+    i = F.floor(at / PIECE).cast("int")
+    return F.get(pieces, i).substr(first - F.greatest(i * PIECE - WIDEN_WINDOW, F.lit(0)) + 1, length)
+
+
+def widen_start(norm: Column, pieces: Column, start: Column) -> Column:
+    """Move ``start`` left to the first character of the token it falls in; ``pieces`` are those of ``norm``."""
+    first = F.greatest(start + 1 - WIDEN_WINDOW, F.lit(0))
+    near = F.reverse(_window(pieces, start, first, start + 1 - first))
     whole = F.reverse(norm.substr(F.lit(1), start + 1))
     return start - F.greatest(_token_run(near, whole) - 1, F.lit(0))
 
 
-def widen_end(norm: Column, end: Column) -> Column:
-    """Move ``end`` right to the end of the token its last character falls in."""
-    near = norm.substr(end, F.lit(WIDEN_WINDOW))
+def widen_end(norm: Column, pieces: Column, end: Column) -> Column:
+    """Move ``end`` right to the end of the token its last character falls in; ``pieces`` are those of ``norm``."""
+    near = _window(pieces, end - 1, end - 1, F.lit(WIDEN_WINDOW))
     whole = norm.substr(end, F.length(norm))
     return end + F.greatest(_token_run(near, whole) - 1, F.lit(0))
 

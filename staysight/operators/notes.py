@@ -28,6 +28,7 @@ from staysight.functions.text import (
     slice_text,
     split_spans,
     strip,
+    text_pieces,
     trailing_space,
     widen_end,
     widen_start,
@@ -44,14 +45,14 @@ def with_norm_text(notes: DataFrame, text_col: str = "note_text") -> DataFrame:
     return notes.withColumn("norm_text", normalize_text(F.col(text_col)))
 
 
-def _widened(norm: Column, found: Column) -> Column:
+def _widened(norm: Column, pieces: Column, found: Column) -> Column:
     """Matches of one label, trimmed of white space and widened to whole tokens."""
     def one(s: Column) -> Column:
         start = s["start"] + leading_space(s["text"])
         end = s["end"] - trailing_space(s["text"])
         return F.struct(
-            widen_start(norm, start).alias("start"),
-            widen_end(norm, end).alias("end"),
+            widen_start(norm, pieces, start).alias("start"),
+            widen_end(norm, pieces, end).alias("end"),
             found["rank"].alias("rank"),
             found["label"].alias("label"),
         )
@@ -105,7 +106,8 @@ def with_candidates(notes: DataFrame, patterns: dict[str, str]) -> DataFrame:
         else:
             parts = cut_at(within_reach(norm, therapy, ahead[label]), patterns[label])
         found.append(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), parts.alias("parts")))
-    spans = bind(norm, lambda n: F.flatten(F.transform(F.array(*found), lambda one: _widened(n, one))))
+    widened = lambda n: bind(text_pieces(n), lambda ps: F.flatten(F.transform(F.array(*found), lambda one: _widened(n, ps, one))))
+    spans = bind(norm, widened)
     return notes.withColumn("candidates", F.array_distinct(spans)).drop("lines")
 
 
