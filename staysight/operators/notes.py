@@ -355,25 +355,31 @@ def explode_mentions(annotated: DataFrame) -> DataFrame:
     keep = [c for c in annotated.columns if c not in ("mentions", "norm_text", "note_text", *arrays)]
     norm = F.col("norm_text")
 
-    def row(m: Column, sentence: Column | None, near: Column | None) -> Column:
-        fields = [m["start"].alias("start"), m["end"].alias("end"), m["label"].alias("label"),
-                  slice_text(F.col("note_text"), m["start"], m["end"]).alias("lexical_variant")]
+    def row(m: Column, sentence: Column | None, near: Column | None, around: Column | None = None) -> Column:
+        fields = [m["start"].alias("start"), m["end"].alias("end"), m["label"].alias("label")]
+        wording = slice_text(F.col("note_text"), m["start"], m["end"])
         if sentence is not None:
-            ends = [sentence["end"], m["end"]]
-            if near is not None:
-                fields.append(near.alias("near"))
-                ends.append(F.coalesce(F.array_max(F.transform(near, lambda d: d["end"])), F.lit(0)))
-            fields += [sentence.alias("sentence"), slice_text(norm, m["start"], m["end"]).alias("wording"),
-                       slice_text(norm, sentence["start"], F.greatest(*ends)).alias("around")]
+            first, last = m["start"] - sentence["start"], m["end"] - sentence["start"]
+            wording = F.when(m["end"] <= sentence["end"], slice_text(sentence["text"], first, last)).otherwise(wording)
+            fields += [sentence.alias("sentence"), around.alias("around"),
+                       F.coalesce(slice_text(around, first, last), slice_text(norm, m["start"], m["end"])).alias("wording")]
+        if near is not None:
+            fields.append(near.alias("near"))
         if "sections" in arrays:
             fields.append(_last_before(F.col("sections"), m["start"])["section"].alias("ent_section"))
-        return F.struct(*fields)
+        return F.struct(*fields, wording.alias("lexical_variant"))
+
+    def read_on(m: Column, s: Column, near: Column | None) -> Column:
+        ends = [s["end"], m["end"]]
+        if near is not None:
+            ends.append(F.coalesce(F.array_max(F.transform(near, lambda d: d["end"])), F.lit(0)))
+        return bind(slice_text(norm, s["start"], F.greatest(*ends)), lambda around: row(m, s, near, around))
 
     def dated(m: Column, s: Column) -> Column:
         if "dates" not in arrays:
-            return row(m, s, None)
+            return read_on(m, s, None)
         near = F.filter("dates", lambda d: (d["start"] >= s["start"]) & (d["start"] < s["end"]))
-        return bind(near, lambda found: row(m, s, found))
+        return bind(near, lambda found: read_on(m, s, found))
 
     if "sentences" not in arrays:
         return explode_spans(annotated, keep, F.transform("mentions", lambda m: row(m, None, None)))
