@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staysight.functions.text import count_tokens, split_spans
+from staysight.functions.text import count_tokens, slice_text, split_spans
 from staysight.operators.tokens import token_rows
 
 SPANS_TYPE = "array<struct<span_id:string,label:string,start:int,end:int>>"
@@ -131,6 +131,25 @@ def read_standoff(files: DataFrame) -> StandoffCorpus:
     return StandoffCorpus(docs, orphans, rejected)
 
 
+def standoff_lines(text: Column, mentions: Column) -> Column:
+    """The ``.ann`` file of a text: one numbered line per mention (``start``, ``end``, ``label``), in order of start."""
+
+    def line(m: Column, i: Column) -> Column:
+        wording = F.regexp_replace(slice_text(text, m["start"], m["end"]), "[\r\n\t]", " ")
+        return F.format_string("T%d\t%s %d %d\t%s\n", i + 1, m["label"], m["start"], m["end"], wording)
+
+    return F.array_join(F.transform(F.array_sort(mentions), line), "")
+
+
+def standoff_files(documents: DataFrame, id_col: str) -> DataFrame:
+    """Two files per document, ``<id>.txt`` and ``<id>.ann``, in the folder of its ``split``."""
+    kinds = F.array(
+        F.struct(F.lit("txt").alias("kind"), F.col("text").alias("content")),
+        F.struct(F.lit("ann").alias("kind"), F.col("annotation").alias("content")))
+    files = documents.select(id_col, "split", F.inline(kinds))
+    return files.select(F.col("split").alias("folder"), F.concat_ws(".", F.col(id_col).cast("string"), "kind").alias("name"), "content")
+
+
 def split_paragraphs(documents: DataFrame, split: str = "train") -> DataFrame:
     """Fragments of the ``split`` documents, cut at each blank line (two ``\\n`` in a row).
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +13,6 @@ from staysight.operators.records import cutoff_literal
 from staysight.sources import materialize
 
 LAB = "measurement_source_value"
-# k-means starts anew, from the next seed, at most so often while a cluster stays empty.
-ATTEMPTS = 20
 
 
 def infusion_lab_profiles(measurements: DataFrame, procedures: DataFrame, code: str = INFUSION_CODE) -> DataFrame:
@@ -78,8 +77,8 @@ def phenotypes(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``visit_occurrence_id``, ``n_labs`` and ``cluster`` of each stay, by k-means over its standard scores.
 
     A lab that the stay lacks counts as average. The list of lab codes is held
-    on the driver, as are the centres, which have one number per code. Runs
-    that leave a cluster empty are repeated from the next seed.
+    on the driver, as are the centres, which have one number per code. An empty
+    cluster starts anew at the stay that lies farthest from its centre.
     """
     scores = materialize(standard_scores(profiles))
     labs = [row.lab for row in scores.select("lab").distinct().orderBy("lab").collect()]
@@ -92,12 +91,31 @@ def phenotypes(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     # A fixed order of rows makes the choice of the first centres repeatable.
     vectors = materialize(vectors.orderBy("visit_occurrence_id").withColumn("features", array_to_vector("row")))
     wanted = min(k, vectors.select("row").distinct().limit(k).count())
-    for attempt in range(ATTEMPTS):
-        means = KMeans(k=k, seed=seed + attempt, maxIter=300, tol=0.0, predictionCol="cluster")
-        found = means.fit(vectors).transform(vectors).select("visit_occurrence_id", "n_labs", "cluster")
-        if found.select("cluster").distinct().count() == wanted:
-            break
-    return found
+    means = KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(vectors)
+    return settle_clusters(vectors, [c.tolist() for c in means.clusterCenters()], wanted).select("visit_occurrence_id", "n_labs", "cluster")
+
+
+def settle_clusters(vectors: DataFrame, centres: list[list[float]], wanted: int) -> DataFrame:
+    """``vectors`` with the ``cluster`` of each ``row``: ``wanted`` clusters, each row nearest to the mean of its own.
+
+    There must be that many distinct rows. Each pass lowers the summed squared
+    distance, so the passes come to an end.
+    """
+    before = float("inf")
+    while True:
+        square = lambda x, y: (x - y) * (x - y)
+        distances = F.transform(F.lit(centres), lambda c: F.aggregate(F.zip_with("row", c, square), F.lit(0.0), lambda a, b: a + b))
+        placed = vectors.withColumn("distances", distances).withColumn("away", F.array_min("distances")).withColumn(
+            "cluster", (F.array_position("distances", F.col("away")) - 1).cast("int"))
+        groups = placed.groupBy("cluster").agg(
+            Summarizer.mean(F.col("features")).alias("mean"), F.sum("away").alias("cost"), F.max(F.struct("away", "row")).alias("farthest")
+        ).orderBy("cluster").collect()
+        cost = sum(g.cost for g in groups)
+        if len(groups) == wanted and cost >= before * (1 - 1e-14):
+            return placed.drop("distances", "away")
+        before, centres = cost, [g["mean"].tolist() for g in groups]
+        if len(groups) < wanted:
+            centres.append(list(max(g.farthest for g in groups).row))
 
 
 def describe_phenotypes(clusters: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from staysight import lexicon
 from staysight.functions.text import FLAGS, slice_text
-from staysight.operators import concepts, courses, features, notes as ann, tokens
-from staysight.sources import bind_notes, output_path, read_table, spread, write_table
+from staysight.operators import concepts, corpus, courses, features, notes as ann, tokens
+from staysight.sources import bind_notes, output_path, read_table, spread, write_files, write_table
 
 MENTION_KEY = ["note_id", "start", "end", "label"]
 
@@ -349,6 +349,33 @@ def treatment_courses(spark: SparkSession, root: str, out_dir: str | None = None
     return found
 
 
+def annotation_corpus(notes: DataFrame, patterns: dict[str, str], test_share: float = 0.2) -> DataFrame:
+    """Each note with a mention as a standoff document: ``note_id``, ``split``, ``text`` and ``annotation``.
+
+    A patient's notes are all ``train`` or all ``test``, by a hash of the patient;
+    ``test_share`` of the patients are for testing.
+    """
+    texts = _texted(notes).select("note_id", "person_id", "note_text")
+    found = ann.with_mentions(texts, patterns).where(F.size("mentions") > 0)
+    part = F.pmod(F.xxhash64("person_id"), F.lit(10_000)) < round(test_share * 10_000)
+    return found.select(
+        "note_id", F.when(part, "test").otherwise("train").alias("split"), F.col("note_text").alias("text"),
+        corpus.standoff_lines(F.col("note_text"), F.col("mentions")).alias("annotation"),
+    ).dropDuplicates(["note_id"])
+
+
+def prepare_annotation_corpus(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Notes with their concept mentions as a standoff corpus, for annotators to correct.
+
+    Stores the table and writes a ``.txt`` and an ``.ann`` file per note, in folders
+    ``train`` and ``test``. The corrected files are what the entity tagger learns from.
+    """
+    documents = write_table(
+        annotation_corpus(_notes(spark, root), concept_patterns(spark, root)), output_path(spark, "annotation_corpus", out_dir))
+    write_files(corpus.standoff_files(documents, "note_id"), output_path(spark, "annotation_files", out_dir))
+    return documents
+
+
 def notes_with_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Whole distinct note rows that have at least one concept mention."""
     notes = _notes(spark, root)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staysight.operators import followup as fu
-from staysight.operators import records, survival
-from staysight.sources import output_path, read_table, write_table
+from staysight.operators import hazards, records, survival
+from staysight.sources import materialize, output_path, read_table, write_table
 
 
 def _follow_up_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +87,16 @@ def compare_site_survival(spark: SparkSession, root: str) -> DataFrame:
     return survival.log_rank(time_to_event(spark, root))
 
 
+def survival_risk_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Effects of age, sex and hospital site on survival without palliative care.
+
+    Comparing sites in one regression accounts for the mix of patients they treat.
+    """
+    followup = materialize(_follow_up_frame(spark, root))
+    survived = fu.time_to_event(read_table(spark, root, "endpoints"), followup)
+    return hazards.hazard_ratios(hazards.survival_profiles(survived, read_table(spark, root, "person"), followup))
+
+
 def describe_cohort_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Counts, deaths, age at index stay and follow-up per hospital site."""
     persons = read_table(spark, root, "person")

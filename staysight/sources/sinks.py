@@ -9,7 +9,10 @@ folder (``spark.sql.warehouse.dir``), which on a cluster names shared storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,15 +54,52 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{run}")
     spark = df.sparkSession
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite").text(f"{path}/{CURRENT}")
+    _publish(spark, path, run)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{path}/{run}")
 
 
+def _publish(spark: SparkSession, path: str, run: str) -> None:
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite").text(f"{path}/{CURRENT}")
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The folder that the last finished run filled under ``path``."""
+    return f"{path}/{spark.read.text(f'{path}/{CURRENT}').first()[0]}"
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table that the last finished run stored under ``path``."""
-    run = spark.read.text(f"{path}/{CURRENT}").first()[0]
-    return spark.read.parquet(f"{path}/{run}")
+    return spark.read.parquet(published_folder(spark, path))
+
+
+def write_files(files: DataFrame, path: str) -> str:
+    """Write each row's ``content`` as UTF-8 to its own file ``name`` in its ``folder``; returns the folder above them.
+
+    The tasks write their files themselves, to any storage that pyarrow knows by
+    its address. A task that runs again replaces its files with equal ones, and the
+    new folder under ``path`` is published when all are written.
+    """
+    spark, run = files.sparkSession, f"run-{uuid.uuid4().hex}"
+    target = f"{path}/{run}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = target if "://" in target else f"file://{target.removeprefix('file:')}"
+        system, base = FileSystem.from_uri(place)
+        made = set()
+        for batch in batches:
+            for row in batch.to_pylist():
+                folder = f"{base}/{row['folder']}"
+                if folder not in made:
+                    system.create_dir(folder)
+                    made.add(folder)
+                with system.open_output_stream(f"{folder}/{row['name']}") as out:
+                    out.write(row["content"].encode())
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    files.select("folder", "name", "content").mapInArrow(write, "n long").agg(F.sum("n")).collect()
+    _publish(spark, path, run)
+    return target
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

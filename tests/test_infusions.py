@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from staysight import lexicon
 from staysight.operators import claims as claim_ops
@@ -51,6 +52,19 @@ def test_phenotypes_of_few_or_no_stays(spark):
     assert found[1] == found[2] != found[3]
 
 
+def test_empty_clusters_are_filled(spark):
+    points = [0.0, 0.0, 1.0, 10.0, 11.0, 30.0]
+    rows = spark.createDataFrame([(i, [x, 0.0]) for i, x in enumerate(points)], "id long, row array<double>")
+    vectors = rows.withColumn("features", array_to_vector("row"))
+    for wanted in range(1, 6):
+        start = [[5.0, 0.0], *[[1000.0, 0.0]] * (wanted - 1)]  # all but the first centre are far from every row
+        found = {r.id: r.cluster for r in labs.settle_clusters(vectors, start, wanted).collect()}
+        assert set(found.values()) == set(range(wanted)) and found[0] == found[1]
+        groups = {c: [points[i] for i in found if found[i] == c] for c in range(wanted)}
+        means = {c: sum(xs) / len(xs) for c, xs in groups.items()}
+        assert all(abs(x - means[c]) <= min(abs(x - m) for m in means.values()) + 1e-9 for c, xs in groups.items() for x in xs)
+
+
 def _log_rank(a, b):
     expected = variance = 0.0
     for t in {t for t, e in a + b if e}:
