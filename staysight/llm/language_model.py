@@ -129,13 +129,13 @@ class Lattice:
         return cls(keys[order], logs[order], seen, max(map(len, weight)), float(np.log((documents + 1) / total)))
 
     def _edges(self, hashes: SpanHashes, at: np.ndarray, length: int) -> np.ndarray:
-        keys = hashes(at, at + length)
-        out = np.full(at.shape, -np.inf)
+        keys = hashes(at, at + length).ravel()
+        out = np.full(keys.shape, -np.inf)
         maybe = np.flatnonzero(self.filter[keys >> np.uint64(44)])
         near = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
         hit = self.keys[near] == keys[maybe]
         out[maybe[hit]] = self.logs[near[hit]]
-        return out
+        return out.reshape(at.shape)
 
     def words(self, words: list[bytes]) -> np.ndarray:
         """Natural log of the summed probability of all ways to cut each word."""
@@ -151,19 +151,23 @@ class Lattice:
         return out
 
     def _forward(self, hashes: SpanHashes, starts: np.ndarray, size: int) -> np.ndarray:
-        reach = [np.zeros(len(starts))]
-        edges: dict[tuple[int, int], np.ndarray] = {}
-        for end in range(1, size + 1):
-            first = max(0, end - self.longest)
-            for begin in range(first, end):
-                edges[begin, end] = reach[begin] + self._edges(hashes, starts + begin, end - begin)
-            ways = np.stack([edges.pop((begin, end)) for begin in range(first, end)])
-            top = ways.max(0)
-            top = np.where(np.isfinite(top), top, 0)
-            reach.append(top + np.log(np.exp(ways - top).sum(0)))
-            if end > self.longest:
-                reach[end - self.longest - 1] = None
-        return reach[-1]
+        """Forward recursion over words of one ``size``; the pieces of many ends are looked up at once."""
+        longest = min(self.longest, size)
+        back = np.arange(longest, 0, -1)
+        # Column ``longest`` is the start of the word; those before it can't be reached.
+        reach = np.full((len(starts), longest + size + 1), -np.inf)
+        reach[:, longest] = 0
+        step = max(1, (1 << 18) // (len(starts) * longest))
+        for first in range(1, size + 1, step):
+            ends = np.arange(first, min(first + step, size + 1))
+            begins = np.maximum(ends[:, None] - back, 0)
+            pieces = self._edges(hashes, starts[:, None, None] + begins, ends[:, None] - begins)
+            for i, end in enumerate(ends.tolist()):
+                ways = reach[:, end : end + longest] + pieces[:, i]
+                top = ways.max(1)
+                top = np.where(np.isfinite(top), top, 0)
+                reach[:, longest + end] = top + np.log(np.exp(ways - top[:, None]).sum(1))
+        return reach[:, -1]
 
 
 @dataclass
