@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 from staysight.llm.blocks import BYTE_VALUES, SpanHashes, Texts, explode_texts
 from staysight.llm.spans import document_spans
+from staysight.sources import materialize
+
+#: A digest with a larger share of all repeated chunks is not shuffled to one task.
+HOT_SHARE = 0.001
 
 _GEAR = (BYTE_VALUES & np.uint64(0xFFFF)).astype(np.uint16)
 
@@ -49,6 +53,24 @@ def _chunks(bits: int, gap: int):
     return compute
 
 
+def later_copies(chunks: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """All rows whose ``digest`` also stands at an earlier place.
+
+    Rows of very common digests meet their original through a broadcast and then spread over all tasks. Each such
+    digest has more than ``hot_share`` of the repeated rows, so there are fewer than ``1 / hot_share``.
+    """
+    place = F.struct("doc_id", "start")
+    originals = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+    originals = materialize(originals.where("first != last").select("digest", "first", "n"))
+    repeated = originals.agg(F.sum("n")).first()[0] or 0
+    hot = originals.where(F.col("n") > hot_share * repeated).select("digest", F.col("first").alias("hot_first"))
+    key = F.when(F.col("hot_first").isNull(), F.col("digest")).otherwise(F.xxhash64("doc_id", "start"))
+    marked = chunks.join(F.broadcast(hot), "digest", "left").withColumn("key", key)
+    found = marked.join(originals.select(F.col("digest").alias("key"), "first"), "key", "left")
+    original = F.coalesce("hot_first", "first")
+    return found.where(original.isNotNull() & ~place.eqNullSafe(original)).select("doc_id", "start", "end")
+
+
 def repeated_chunks(docs: DataFrame, bits: int = 5, gap: int = 8, least: int = 48) -> DataFrame:
     """``doc_id``, ``n_bytes`` and the byte ``spans`` of each text that repeat earlier text of the table.
 
@@ -58,8 +80,5 @@ def repeated_chunks(docs: DataFrame, bits: int = 5, gap: int = 8, least: int = 4
     """
     fields = [T.StructField(n, T.LongType()) for n in ("digest", "start", "end")]
     chunks = explode_texts(docs, lambda: _chunks(bits, gap), fields)
-    place = F.struct("doc_id", "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = chunks.join(first.select("digest", "first"), "digest").where(~place.eqNullSafe(F.col("first")))
     sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return document_spans(sizes, later, least)
+    return document_spans(sizes, later_copies(chunks), least)

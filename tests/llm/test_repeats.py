@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -90,3 +91,14 @@ def test_short_copies_behind_different_texts(spark):
     rows = {r.doc_id: r for r in chunks.repeated_chunks(table).collect()}
     assert not rows[1].spans
     assert all([(s.start, s.end) for s in rows[i].spans] == [(0, rows[i].n_bytes)] for i in range(3, 80, 2))
+
+
+@pytest.mark.parametrize("hot_share", [0.001, 0.1, 1.0])
+def test_common_and_rare_digests(spark, hot_share):
+    rng = random.Random(4)
+    rows = [(rng.choice([1, 1, 1, *range(2, 30)]), i // 3 if i > 5 else None, 10 * i, 10 * i + 10) for i in range(90)]
+    table = spark.createDataFrame([*rows, rows[7]], "digest long, doc_id long, start long, end long")
+    order = sorted(set(rows), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+    first = {r[0]: r for r in reversed(order)}
+    found = {tuple(r) for r in chunks.later_copies(table, hot_share).collect()}
+    assert found == {r[1:] for r in rows if r != first[r[0]]}
