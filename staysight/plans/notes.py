@@ -356,12 +356,14 @@ def annotation_corpus(notes: DataFrame, patterns: dict[str, str], test_share: fl
     ``test_share`` of the patients are for testing.
     """
     texts = _texted(notes).select("note_id", "person_id", "note_text")
-    found = ann.with_mentions(texts, patterns).where(F.size("mentions") > 0)
+    found = ann.with_mentions(texts, patterns)
     part = F.pmod(F.xxhash64("person_id"), F.lit(10_000)) < round(test_share * 10_000)
-    return found.select(
+    documents = found.select(
         "note_id", F.when(part, "test").otherwise("train").alias("split"), F.col("note_text").alias("text"),
         corpus.standoff_lines(F.col("note_text"), F.col("mentions")).alias("annotation"),
-    ).dropDuplicates(["note_id"])
+    )
+    # A filter before this aggregation would search each note twice.
+    return documents.dropDuplicates(["note_id"]).where("annotation != ''")
 
 
 def prepare_annotation_corpus(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
