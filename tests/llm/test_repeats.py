@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from staysight.llm import chunks, repeats
@@ -102,3 +104,17 @@ def test_common_and_rare_digests(spark, hot_share):
     first = {r[0]: r for r in reversed(order)}
     found = {tuple(r) for r in chunks.later_copies(table, hot_share).collect()}
     assert found == {r[1:] for r in rows if r != first[r[0]]}
+
+
+def test_strings_are_compared_in_bounded_memory():
+    runs = pa.array([[{"first": 0, "last": 9, "copies": 1}]] * 400, pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "last", "copies")])))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array([prose(1, 1500)] * 400), runs], names=["doc_id", "text", "runs"])
+    compare = repeats._strings(400)
+    assert sum(b.num_rows for b in compare(iter([batch]))) == 4000
+    tracemalloc.start()
+    try:
+        for _ in compare(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
